@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from proxigrid.operators import diagnostics as diag
 from proxigrid.operators import neighbors as nb
 from proxigrid.operators import quality as qa
+from proxigrid.plans import settings as st
 from proxigrid.operators.grid import Grid, assign_home_cell, envelope_cell_range, replicate_to_cells
 from proxigrid.operators.join import distance_join as _distance_join
 from proxigrid.operators.join import distinct_pairs, matched_pairs
@@ -190,3 +191,77 @@ def duplicate_point_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_points(spark: SparkSession, root: str) -> DataFrame:
     return qa.clean_points(tracks(spark, root), landmarks(spark, root))
+
+
+def run_settings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "run_settings")
+
+
+def settings_box(settings: DataFrame) -> tuple[float, float, float, float]:
+    """The smallest box holding every settings row's box."""
+    row = settings.agg(F.min("min_lon"), F.min("min_lat"), F.max("max_lon"), F.max("max_lat")).first()
+    return tuple(float(v) for v in row)
+
+
+def out_of_box_points(spark: SparkSession, root: str) -> DataFrame:
+    box = settings_box(run_settings(spark, root))
+    return qa.out_of_box_points(tracks(spark, root), landmarks(spark, root), box)
+
+
+def settings_validation(spark: SparkSession, root: str) -> DataFrame:
+    return st.settings_validation(run_settings(spark, root))
+
+
+def grid_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    return st.grid_dimensions(run_settings(spark, root))
+
+
+def pair_count_by_eps(spark: SparkSession, root: str) -> DataFrame:
+    return st.pair_count_by_eps(tracks(spark, root), landmarks(spark, root), run_settings(spark, root))
+
+
+def cell_factor_choice(spark: SparkSession, root: str) -> DataFrame:
+    return st.cell_factor_choice(tracks(spark, root), landmarks(spark, root), run_settings(spark, root))
+
+
+def occupancy_profile(spark: SparkSession, root: str) -> DataFrame:
+    return st.occupancy_profile(tracks(spark, root), landmarks(spark, root), run_settings(spark, root))
+
+
+def grid_profile(spark: SparkSession, root: str) -> DataFrame:
+    return st.grid_profile(tracks(spark, root), landmarks(spark, root), run_settings(spark, root))
+
+
+def settings_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    return st.settings_dispatch(tracks(spark, root), landmarks(spark, root), run_settings(spark, root))
+
+
+def scenario_log(spark: SparkSession, root: str) -> DataFrame:
+    """The sweep's log: computed, written (replacing rows per run_id), and read back."""
+    from proxigrid.session import fresh_path
+    path = fresh_path(spark, "scenario_log")
+    rows = st.scenario_rows(tracks(spark, root), landmarks(spark, root), run_settings(spark, root))
+    st.write_scenario_log(rows, path)
+    return st.read_scenario_log(spark, path)
+
+
+def timed_scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
+    sc = spark.sparkContext
+    layout = (f"master={sc.master} executors={sc.getConf().get('spark.executor.instances', 'n/a')} "
+              f"cores={sc.getConf().get('spark.executor.cores', 'n/a')} "
+              f"memory={sc.getConf().get('spark.executor.memory', 'n/a')}")
+    return st.timed_sweep(tracks(spark, root), landmarks(spark, root), run_settings(spark, root), layout)
+
+
+def run_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row: pair count, grid size over the standard box and candidate count.
+
+    The two counts are aggregated separately and folded into one row by a union
+    and a global aggregate, without joining the two results.
+    """
+    cx, cy = diag.grid_dimensions(BOX, grid().cell)
+    pc = pair_count(spark, root).select("pair_count", F.lit(None).cast("long").alias("candidate_count"))
+    cc = candidate_count(spark, root).select(F.lit(None).cast("long").alias("pair_count"), "candidate_count")
+    return pc.unionByName(cc).agg(
+        F.max("pair_count").alias("pair_count"), F.lit(cx).cast("long").alias("cells_x"),
+        F.lit(cy).cast("long").alias("cells_y"), F.max("candidate_count").alias("candidate_count"))

@@ -2,54 +2,61 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "proxigrid" / "plans" / "sql"
 TABLES = ("track_points", "landmark_points", "point_lines", "run_settings")
 
 
-def oracle(name: str, root: str) -> pd.DataFrame:
+class Result:
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = rows
+
+
+def duck(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con.execute((SQL_DIR / f"{name}.sql").read_text()).df()
+    return con
+
+
+def oracle(name: str, root: str) -> Result:
+    cur = duck(root).execute((SQL_DIR / f"{name}.sql").read_text())
+    return Result([d[0] for d in cur.description], cur.fetchall())
 
 
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
-    if isinstance(v, pd.Timestamp):
-        return (v.tz_convert("UTC") if v.tzinfo else v.tz_localize("UTC")).value // 1000
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, Decimal):
+        return int(v) if v == int(v) else float(v)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return int(v.timestamp() * 1_000_000)
     return v
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+def _key(t):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same(spark_df, expected: pd.DataFrame, rel: float = 0.0) -> None:
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a, b = rows(got), rows(expected)
+def assert_same(spark_df, expected: Result, rel: float = 0.0) -> None:
+    assert spark_df.columns == expected.columns, (spark_df.columns, expected.columns)
+    a, b = normalized(spark_df.collect()), normalized(expected.rows)
     assert len(a) == len(b), (len(a), len(b), a[:5], b[:5])
     for x, y in zip(a, b):
         for u, v in zip(x, y):
