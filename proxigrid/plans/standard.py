@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from proxigrid.operators import diagnostics as diag
 from proxigrid.operators import neighbors as nb
 from proxigrid.operators import quality as qa
+from proxigrid.plans import jobs
 from proxigrid.plans import settings as st
+from proxigrid.sources import deliveries as dl
+from proxigrid.sources.points import scan_points_lines
 from proxigrid.operators.grid import Grid, assign_home_cell, envelope_cell_range, replicate_to_cells
 from proxigrid.operators.join import distance_join as _distance_join
 from proxigrid.operators.join import distinct_pairs, matched_pairs
 from proxigrid.functions.points import is_usable, usable_points
+from proxigrid.session import fresh_path
 from proxigrid.sources.points import read_table
 
 EPS = 0.003
@@ -238,7 +242,6 @@ def settings_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 def scenario_log(spark: SparkSession, root: str) -> DataFrame:
     """The sweep's log: computed, written (replacing rows per run_id), and read back."""
-    from proxigrid.session import fresh_path
     path = fresh_path(spark, "scenario_log")
     rows = st.scenario_rows(tracks(spark, root), landmarks(spark, root), run_settings(spark, root))
     st.write_scenario_log(rows, path)
@@ -265,3 +268,45 @@ def run_report(spark: SparkSession, root: str) -> DataFrame:
     return pc.unionByName(cc).agg(
         F.max("pair_count").alias("pair_count"), F.lit(cx).cast("long").alias("cells_x"),
         F.lit(cy).cast("long").alias("cells_y"), F.max("candidate_count").alias("candidate_count"))
+
+
+def point_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "point_lines")
+
+
+def scan_points_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return scan_points_lines(point_lines(spark, root))
+
+
+def load_point_files(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.load_point_files_job(point_lines(spark, root), fresh_path(spark, "points"))
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.quarantine_job(point_lines(spark, root), fresh_path(spark, "quarantine"))
+
+
+def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return dl.file_inventory(point_lines(spark, root))
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    return dl.redelivered_files(point_lines(spark, root))
+
+
+def delivered_pair_count(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.delivered_pair_count(point_lines(spark, root), EPS, CELL_FACTOR, ORIGIN)
+
+
+def pair_count_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.pair_count_job(point_lines(spark, root), fresh_path(spark, "pair_count"), EPS, CELL_FACTOR, ORIGIN)
+
+
+def dense_points_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.dense_points_job(point_lines(spark, root), fresh_path(spark, "dense_points"), EPS, K,
+                                 CELL_FACTOR, ORIGIN)
+
+
+def cell_diagnostics_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.cell_diagnostics_job(tracks(spark, root), landmarks(spark, root), grid(),
+                                     fresh_path(spark, "cell_diagnostics"))
