@@ -118,11 +118,21 @@ def replicate_to_cells(points: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _safe_range(v: Column, origin: float, grid: Grid) -> tuple[Column, Column]:
-    reach = F.lit(float(grid.eps) * (1.0 + EPS_PAD)) + F.abs(v) * F.lit(COORD_ULP_BOUND)
+    # The rounding margin grows with |v| but is capped at eps: beyond that magnitude
+    # neighbours of a point are a few units in the last place away, which 2 * eps covers,
+    # and a stray huge coordinate still gets only a few cells.
+    margin = F.least(F.abs(v) * F.lit(COORD_ULP_BOUND), F.lit(float(grid.eps)))
+    reach = F.lit(float(grid.eps) * (1.0 + EPS_PAD)) + margin
     o, c = F.lit(float(origin)), F.lit(grid.cell)
     return F.floor((v - reach - o) / c), F.floor((v + reach - o) / c)
 
 
+def max_join_copies(grid: Grid) -> int:
+    """An upper bound on the cells of one point's widened envelope (its half-width is at most 2 * eps)."""
+    per_axis = math.ceil(4.0 / float(grid.cell_factor)) + 2
+    return per_axis * per_axis
+
+
 def join_cell_range(points: DataFrame, grid: Grid) -> DataFrame:
     """Like envelope_cell_range, widened so that no S point within eps can lie outside it."""
     lo_x, hi_x = _safe_range(F.col("lon"), grid.x0, grid)

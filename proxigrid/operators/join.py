@@ -4,10 +4,11 @@ Plan, for R and S of any size:
 
 1. Keep usable rows. Copy each R point to the cells of its widened envelope and
    put each S point in its home cell (see ``proxigrid.operators.grid``).
-2. Count both sides in one small job. If one side has at most
-   ``broadcast_max_rows`` rows, that exact count is the proof of its size: it is
-   broadcast and the other side streams past it, spread over the scan's tasks
-   however skewed the cells are.
+2. Count both raw inputs in one small job (file scans answer it from metadata).
+   If S has at most ``broadcast_max_rows`` rows, or R's rows times the most
+   copies one point can have stay below it, that count is the proof of the
+   side's size: it is broadcast and the other side streams past it, spread over
+   the scan's tasks however skewed the cells are.
 3. Otherwise both sides shuffle on the cell. Before that, a per-cell load table
    (rows of each side per cell, pre-aggregated on the map side) finds the cells
    whose comparisons exceed a threshold. The threshold is at least
@@ -17,6 +18,8 @@ Plan, for R and S of any size:
    times, S rows hashed into b buckets and copied a times, so every (R row, S row)
    of the cell still meets exactly once while no task does more than about the
    threshold of comparisons.
+   All joins use one packed long key per cell and confirm both indexes, so
+   indexes beyond 32 bits cannot mix cells.
 4. Keep pairs with distance <= eps, then one row per (r_id, s_id) holding the
    smallest distance (repeated rows and ids at several positions meet more than
    once). The partial aggregate removes most repeats before the shuffle.
@@ -30,7 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxigrid.functions.points import is_usable, pair_distance, usable_points
-from proxigrid.operators.grid import Grid, assign_home_cell, replicate_for_join
+from proxigrid.operators.lookup import spread
+from proxigrid.operators.grid import Grid, assign_home_cell, max_join_copies, replicate_for_join, validate_parameters
 
 CELL_KEYS = ["cell_x", "cell_y"]
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
@@ -85,15 +89,43 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("r_id", "s_id").agg(F.min("distance").alias("distance"))
 
 
-def _side_counts(r_cells: DataFrame, s_cells: DataFrame) -> tuple[int, int]:
+def _input_rows(r: DataFrame, s: DataFrame) -> tuple[int, int]:
+    """Row counts of both raw inputs in one job; projecting no column lets file scans count from metadata."""
     rows = (
-        r_cells.select(F.lit(0).alias("side")).unionByName(s_cells.select(F.lit(1).alias("side")))
+        r.select(F.lit(0).alias("side")).unionByName(s.select(F.lit(1).alias("side")))
         .groupBy("side").count().collect()
     )
     got = {row["side"]: row["count"] for row in rows}
     return got.get(0, 0), got.get(1, 0)
 
 
+def cell_key(df: DataFrame) -> DataFrame:
+    """Pack the two cell indexes into one long key; exact for indexes within 32 bits."""
+    packed = F.shiftleft(F.col("cell_x"), 32).bitwiseXOR(F.col("cell_y").bitwiseAND(F.lit(0xFFFFFFFF)))
+    return df.withColumn("cell_key", packed)
+
+
+def _keyed_join(left: DataFrame, right: DataFrame, broadcast_right: bool, broadcast_left: bool = False,
+                extra_keys: list[str] | None = None) -> DataFrame:
+    """Equi-join on the packed key, confirming both indexes so keys that collide never match."""
+    lk = cell_key(left)
+    rk = cell_key(right).withColumnRenamed("cell_x", "_s_cell_x").withColumnRenamed("cell_y", "_s_cell_y")
+    if broadcast_right:
+        rk = F.broadcast(rk)
+    if broadcast_left:
+        lk = F.broadcast(lk)
+    same_cell = (lk["cell_x"].bitwiseXOR(rk["_s_cell_x"]).bitwiseOR(lk["cell_y"].bitwiseXOR(rk["_s_cell_y"]))) == 0
+    cond = lk["cell_key"] == rk["cell_key"]
+    for k in extra_keys or []:
+        cond = cond & (lk[k] == rk[k])
+    joined = lk.join(rk, cond & same_cell, "inner")
+    drop = ["_s_cell_x", "_s_cell_y"] + [rk[k] for k in extra_keys or []]
+    out = joined.drop(rk["cell_key"]).drop(lk["cell_key"])
+    for c in drop:
+        out = out.drop(c)
+    return out
+
+
 def cell_loads(r_cells: DataFrame, s_cells: DataFrame) -> DataFrame:
     """Per cell holding both sides: R copies, S rows and their product, the comparisons it costs."""
     rl = r_cells.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("r_copies"))
@@ -129,20 +161,13 @@ def _salted_join(r_cells: DataFrame, s_cells: DataFrame, splits: DataFrame) -> D
         .withColumn("r_bucket", F.explode(F.sequence(F.lit(0).cast("long"), (r_s - 1).cast("long"))))
         .drop("r_split", "s_split")
     )
-    keys = CELL_KEYS + ["r_bucket", "s_bucket"]
-    return r_keyed.hint("merge").join(s_keyed, keys, "inner").drop("r_bucket", "s_bucket")
+    joined = _keyed_join(r_keyed.hint("merge"), s_keyed, False, extra_keys=["r_bucket", "s_bucket"])
+    return joined.drop("r_bucket", "s_bucket")
 
 
-def _spread(df: DataFrame, prefix: str) -> DataFrame:
-    """Give the side that streams past a broadcast at least one partition per core.
-
-    Small inputs are often one file and so one task; large inputs already have
-    many partitions and are left as they are, with no extra shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, f"{prefix}_id", f"{prefix}_lon", f"{prefix}_lat", "cell_x", "cell_y")
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread the side that streams past a broadcast over the cores, before its copies are made."""
+    return spread(df, ["id", "lon", "lat"])
 
 
 def _broadcast_limit(spark, requested: int | None) -> int:
@@ -164,22 +189,26 @@ def matched_pairs(r: DataFrame, s: DataFrame, grid: Grid, *, broadcast_max_rows:
     (broadcast, plain shuffle or salted shuffle) is chosen from exact counts; see
     the module docstring.
     """
-    r_cells, s_cells = tag_join_sides(r, s, grid, r_extra, s_extra)
     limit = _broadcast_limit(r.sparkSession, broadcast_max_rows)
-    n_r, n_s = _side_counts(r_cells, s_cells)
+    n_r, n_s = _input_rows(r, s)
+    r_copies_bound = n_r * max_join_copies(grid)
     if n_r == 0 or n_s == 0:
-        joined = candidate_pairs(r_cells.limit(0), s_cells.limit(0))
-    elif n_s <= limit and n_s <= n_r:
-        joined = _spread(r_cells, "r").join(F.broadcast(s_cells), CELL_KEYS, "inner")
-    elif n_r <= limit:
-        joined = F.broadcast(r_cells).join(_spread(s_cells, "s"), CELL_KEYS, "inner")
+        r_cells, s_cells = tag_join_sides(r, s, grid, r_extra, s_extra)
+        joined = _keyed_join(r_cells.limit(0), s_cells.limit(0), False)
+    elif n_s <= limit and n_s <= r_copies_bound:
+        r_cells, s_cells = tag_join_sides(_spread(r), s, grid, r_extra, s_extra)
+        joined = _keyed_join(r_cells, s_cells, broadcast_right=True)
+    elif r_copies_bound <= limit:
+        r_cells, s_cells = tag_join_sides(r, _spread(s), grid, r_extra, s_extra)
+        joined = _keyed_join(r_cells, s_cells, broadcast_right=False, broadcast_left=True)
     else:
+        r_cells, s_cells = tag_join_sides(r, s, grid, r_extra, s_extra)
         loads = cell_loads(r_cells, s_cells)
         total, peak = loads.agg(F.sum("candidates"), F.max("candidates")).first()
         total, peak = total or 0, peak or 0
         threshold = max(float(split_budget), math.ceil(total / max(1, max_hot_cells)))
         if peak <= threshold:
-            joined = r_cells.hint("merge").join(s_cells, CELL_KEYS, "inner")
+            joined = _keyed_join(r_cells.hint("merge"), s_cells, False)
         else:
             joined = _salted_join(r_cells, s_cells, hot_cell_splits(loads, threshold))
     out = filter_within_distance(with_distance(joined), grid.eps)
@@ -196,5 +225,6 @@ def distance_join(r: DataFrame, s: DataFrame, eps: float, cell_factor: float = 4
     The result does not depend on the cell factor, origin or strategy settings,
     which only change the cost.
     """
+    validate_parameters(eps, cell_factor)
     grid = Grid(eps, cell_factor, origin[0], origin[1])
     return distinct_pairs(matched_pairs(r, s, grid, **strategy))

@@ -19,3 +19,15 @@ def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "in
     if n <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def spread(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Hash-repartition to one partition per core when there are fewer, else leave as is.
+
+    Small inputs are often one file and so one task; large inputs already have
+    many partitions and are left as they are, with no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *cols)

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxigrid.operators import approx as ap
 from proxigrid.operators import diagnostics as diag
+from proxigrid.operators import graph as gr
 from proxigrid.operators import neighbors as nb
 from proxigrid.operators import quality as qa
 from proxigrid.plans import jobs
@@ -310,3 +312,28 @@ def dense_points_job(spark: SparkSession, root: str) -> DataFrame:
 def cell_diagnostics_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.cell_diagnostics_job(tracks(spark, root), landmarks(spark, root), grid(),
                                      fresh_path(spark, "cell_diagnostics"))
+
+
+def proximity_components(spark: SparkSession, root: str) -> DataFrame:
+    return gr.proximity_components(pairs(spark, root))
+
+
+def density_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return gr.density_clusters(self_pairs(spark, root), K)
+
+
+def matched(spark: SparkSession, root: str) -> DataFrame:
+    """Every (R row, S row) within eps, repeats not yet removed."""
+    return matched_pairs(tracks(spark, root), landmarks(spark, root), grid())
+
+
+def approx_pair_count(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_pair_count(matched(spark, root))
+
+
+def approx_distinct_neighbor_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_distinct_neighbor_ids(matched(spark, root))
+
+
+def approx_neighbor_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_neighbor_quantiles(pairs(spark, root))
