@@ -1,0 +1,76 @@
+"""A stored table of all pairs within eps, merged as files are replaced.
+
+When deliveries replace files, only the ids whose points changed (in the old or
+the new version of a file) can gain or lose pairs. Their pairs are recomputed
+against the whole current other side, the table's rows for those ids are
+dropped, and the recomputed rows take their place; every other row stays. A
+delivery that is not newer than the stored one changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+from proxigrid.operators.join import distance_join, distinct_pairs
+from proxigrid.streaming.store import FileTable, path_exists
+
+PAIR_SCHEMA = StructType([
+    StructField("r_id", LongType()), StructField("s_id", LongType()), StructField("distance", DoubleType()),
+])
+
+
+class PairTable:
+    def __init__(self, spark: SparkSession, path: str, eps: float, cell_factor: float = 4,
+                 origin: tuple[float, float] = (0.0, 0.0)):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.table_path = f"{self.path}/table"
+        self.eps, self.cell_factor, self.origin = eps, cell_factor, origin
+        if not path_exists(spark, self.table_path):
+            spark.createDataFrame([], PAIR_SCHEMA).write.mode("overwrite").parquet(self.table_path)
+
+    def pairs(self) -> DataFrame:
+        return self.spark.read.schema(PAIR_SCHEMA).parquet(self.table_path)
+
+    def apply(self, files: FileTable, lines: DataFrame, tag: str) -> None:
+        """Apply deliveries to ``files`` and merge the pair changes they cause into the table.
+
+        Steps are staged under ``tag`` and a marker is written last, so repeating a
+        tag after a stop finishes the merge once and never applies it twice.
+        """
+        stage = f"{self.path}/staging/{tag}"
+        if path_exists(self.spark, f"{stage}/done"):
+            return
+        if not path_exists(self.spark, f"{stage}/old_ids/_SUCCESS"):
+            win = files.winners(lines).select("file_name")
+            old = files.points().join(win, "file_name", "left_semi").select("side", "id")
+            old.write.mode("overwrite").parquet(f"{stage}/old_ids")
+        applied = files.apply(lines, tag=tag)
+        if applied.limit(1).count() == 0:
+            self.spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").parquet(f"{stage}/done")
+            return
+        new = files.points().join(applied.select("file_name"), "file_name", "left_semi").select("side", "id")
+        changed = self.spark.read.parquet(f"{stage}/old_ids").unionByName(new).distinct()
+        changed.write.mode("overwrite").parquet(f"{stage}/changed")
+        changed = self.spark.read.parquet(f"{stage}/changed")
+        r_ids = changed.where(F.col("side") == "R").select("id")
+        s_ids = changed.where(F.col("side") == "S").select("id")
+        pts = files.points()
+        r_all = pts.where(F.col("side") == "R").select("id", "lon", "lat")
+        s_all = pts.where(F.col("side") == "S").select("id", "lon", "lat")
+        r_aff = r_all.join(r_ids, "id", "left_semi")
+        s_aff = s_all.join(s_ids, "id", "left_semi")
+        fresh = distinct_pairs(
+            distance_join(r_aff, s_all, self.eps, self.cell_factor, self.origin)
+            .unionByName(distance_join(r_all, s_aff, self.eps, self.cell_factor, self.origin)))
+        kept = (
+            self.pairs()
+            .join(r_ids.withColumnRenamed("id", "r_id"), "r_id", "left_anti")
+            .join(s_ids.withColumnRenamed("id", "s_id"), "s_id", "left_anti")
+            .select("r_id", "s_id", "distance")
+        )
+        kept.unionByName(fresh).write.mode("overwrite").parquet(f"{stage}/table")
+        self.spark.read.schema(PAIR_SCHEMA).parquet(f"{stage}/table").write.mode("overwrite").parquet(self.table_path)
+        self.spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").parquet(f"{stage}/done")

@@ -1,0 +1,115 @@
+"""Streaming queries over a landing folder of point-file deliveries.
+
+Each landed Parquet file holds lines of deliveries (file_name, line_no, line,
+loaded_at). The stream's checkpoint records which files were processed; each
+micro-batch is applied through ``foreachBatch`` with writes keyed by the batch,
+so a restart at any moment resumes without losing or repeating rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from proxigrid.operators import neighbors as nb
+from proxigrid.sources.deliveries import classify_lines, side_of
+from proxigrid.streaming.pairs import PairTable
+from proxigrid.streaming.store import FileTable
+
+LINES_SCHEMA = StructType([
+    StructField("file_name", StringType()), StructField("line_no", LongType()),
+    StructField("line", StringType()), StructField("loaded_at", TimestampType()),
+])
+
+
+def deliveries_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """A stream of delivered lines from Parquet files landing in ``landing``."""
+    return (
+        spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(landing)
+    )
+
+
+def _start(stream: DataFrame, fn, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(fn)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def load_point_files_stream(stream: DataFrame, table_root: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Keep typed point tables and a quarantine current as deliveries land (see ``FileTable``)."""
+    spark = stream.sparkSession
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        FileTable(spark, table_root).apply(df, tag=f"batch-{batch_id}")
+
+    return _start(stream, batch, checkpoint, "load_point_files", available_now)
+
+
+def pair_count_stream(stream: DataFrame, table_root: str, result: str, checkpoint: str, eps: float,
+                      cell_factor: float = 4, origin: tuple[float, float] = (0.0, 0.0),
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep Query A's count over the current files, from a pair table merged after every micro-batch."""
+    spark = stream.sparkSession
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        table = FileTable(spark, table_root)
+        pairs = PairTable(spark, f"{table_root}/pairs", eps, cell_factor, origin)
+        pairs.apply(table, df, tag=f"batch-{batch_id}")
+        nb.pair_count(pairs.pairs()).write.mode("overwrite").parquet(result)
+
+    return _start(stream, batch, checkpoint, "pair_count", available_now)
+
+
+def dense_points_stream(stream: DataFrame, table_root: str, result: str, checkpoint: str, eps: float, k: int,
+                        cell_factor: float = 4, origin: tuple[float, float] = (0.0, 0.0),
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep Query B's list over the current files: ids enter and leave as their counts cross k.
+
+    The pair table is merged incrementally (only ids whose points changed are
+    re-joined), and the dense list is rewritten from it after every micro-batch.
+    """
+    spark = stream.sparkSession
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        table = FileTable(spark, table_root)
+        pairs = PairTable(spark, f"{table_root}/pairs", eps, cell_factor, origin)
+        pairs.apply(table, df, tag=f"batch-{batch_id}")
+        nb.dense_points(pairs.pairs(), k).write.mode("overwrite").parquet(result)
+
+    return _start(stream, batch, checkpoint, "dense_points", available_now)
+
+
+def delivery_volume(stream: DataFrame) -> DataFrame:
+    """Daily volume by UTC load day and side: deliveries, lines and usable point lines.
+
+    A streaming aggregation over one-day windows of loaded_at with no watermark,
+    so a delivery landing days late still counts in its own day; the state is one
+    row per day and side. Each delivery has exactly one line numbered 1, which
+    counts deliveries without a distinct aggregate.
+    """
+    c = classify_lines(stream)
+    return (
+        c.groupBy(F.window("loaded_at", "1 day").alias("w"), side_of(F.col("file_name")).alias("side"))
+        .agg(F.count(F.when(F.col("line_no") == 1, 1)).alias("deliveries"),
+             F.count(F.lit(1)).alias("lines"),
+             F.count(F.when(F.col("point"), 1)).alias("points"))
+        .select(F.col("w.start").alias("day"), "side", "deliveries", "lines", "points")
+    )
+
+
+def delivery_volume_stream(stream: DataFrame, result: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Run ``delivery_volume`` in complete mode, rewriting the result table after each micro-batch."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(result)
+
+    writer = (
+        delivery_volume(stream).writeStream.queryName("delivery_volume").outputMode("complete")
+        .option("checkpointLocation", checkpoint).foreachBatch(batch)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

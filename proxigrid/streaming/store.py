@@ -1,0 +1,154 @@
+"""A point table kept current per file: each file's latest delivery replaces its earlier rows.
+
+Rows live in Parquet partitioned by side and a hash bucket of the file name. A
+change rewrites only the partitions of the files it touches, with dynamic
+partition overwrite, from a staged copy (a table is never read and overwritten
+by the same job). A small index holds each file's current delivery time.
+
+Applying deliveries is idempotent: files whose delivery is not newer than the
+index are ignored, and the index is written last, so repeating an interrupted
+step writes the same rows again and never adds duplicates.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField, StructType,
+                               TimestampType)
+
+from proxigrid.operators.lookup import join_checked
+from proxigrid.sources.deliveries import classify_lines, side_of
+
+BUCKETS = 16
+
+POINTS_SCHEMA = StructType([
+    StructField("file_name", StringType()), StructField("line_no", LongType()),
+    StructField("id", LongType()), StructField("lon", DoubleType()), StructField("lat", DoubleType()),
+    StructField("loaded_at", TimestampType()), StructField("side", StringType()), StructField("bucket", LongType()),
+])
+BAD_SCHEMA = StructType([
+    StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType()),
+    StructField("reason", StringType()), StructField("loaded_at", TimestampType()),
+    StructField("side", StringType()), StructField("bucket", LongType()),
+])
+INDEX_SCHEMA = StructType([
+    StructField("file_name", StringType()), StructField("loaded_at", TimestampType()),
+    StructField("side", StringType()), StructField("placeholder", BooleanType()),
+])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def bucket_of(file_name: F.Column, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("long")
+
+
+class FileTable:
+    """Typed R and S point tables plus a quarantine of bad lines, replaced per file."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.points_path = f"{self.root}/points"
+        self.bad_path = f"{self.root}/quarantine"
+        self.index_path = f"{self.root}/index"
+        self._ensure()
+
+    def _ensure(self) -> None:
+        for path, schema, parts in ((self.points_path, POINTS_SCHEMA, ["side", "bucket"]),
+                                    (self.bad_path, BAD_SCHEMA, ["side", "bucket"]),
+                                    (self.index_path, INDEX_SCHEMA, None)):
+            if not path_exists(self.spark, path):
+                w = self.spark.createDataFrame([], schema).write.mode("overwrite")
+                (w.partitionBy(*parts) if parts else w).parquet(path)
+
+    def points(self) -> DataFrame:
+        """Current usable points: side, file_name, line_no, id, lon, lat, loaded_at."""
+        return (
+            self.spark.read.schema(POINTS_SCHEMA).parquet(self.points_path)
+            .where(F.col("line_no").isNotNull())
+            .select("side", "file_name", "line_no", "id", "lon", "lat", "loaded_at")
+        )
+
+    def bad_lines(self) -> DataFrame:
+        return (
+            self.spark.read.schema(BAD_SCHEMA).parquet(self.bad_path).where(F.col("line_no").isNotNull())
+            .select("file_name", "line_no", "line", "reason")
+        )
+
+    def index(self) -> DataFrame:
+        return self.spark.read.schema(INDEX_SCHEMA).parquet(self.index_path).select("file_name", "loaded_at", "side")
+
+    def winners(self, lines: DataFrame) -> DataFrame:
+        """Files whose latest delivery among ``lines`` is newer than the stored one: file_name, loaded_at."""
+        latest = lines.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+        known = self.index().select("file_name", F.col("loaded_at").alias("known_at"))
+        return (
+            latest.join(known, "file_name", "left")
+            .where(F.col("known_at").isNull() | (F.col("loaded_at") > F.col("known_at")))
+            .select("file_name", "loaded_at")
+        )
+
+    def apply(self, lines: DataFrame, tag: str | None = None) -> DataFrame:
+        """Make the files delivered in ``lines`` current where their delivery is newer; return the winners.
+
+        ``lines`` has file_name, line_no, line and loaded_at. Returns the winning
+        deliveries, already persisted on disk, for callers that update derived tables.
+        The winners are staged under ``tag`` first; applying the same lines with the
+        same tag again, even after an interrupted run, reuses them and ends in the
+        same state.
+        """
+        tag = tag or uuid.uuid4().hex[:12]
+        stage = f"{self.root}/staging/{tag}"
+        if not path_exists(self.spark, f"{stage}/winners/_SUCCESS"):
+            win = self.winners(lines).withColumn("side", side_of(F.col("file_name"))) \
+                .withColumn("bucket", bucket_of(F.col("file_name"), self.buckets))
+            win.write.mode("overwrite").parquet(f"{stage}/winners")
+        win = self.spark.read.parquet(f"{stage}/winners")
+        if win.limit(1).count() == 0:
+            return win
+        fresh = classify_lines(join_checked(lines, win.select("file_name", "loaded_at"),
+                                            ["file_name", "loaded_at"], "left_semi"))
+        fresh = fresh.withColumn("side", side_of(F.col("file_name"))) \
+            .withColumn("bucket", bucket_of(F.col("file_name"), self.buckets))
+        touched = win.select("side", "bucket").distinct()
+        self._replace(self.points_path, POINTS_SCHEMA, win, touched,
+                      fresh.where(F.col("point")).select(*[f.name for f in POINTS_SCHEMA]), f"{stage}/points")
+        self._replace(self.bad_path, BAD_SCHEMA, win, touched,
+                      fresh.where(F.col("reason").isNotNull()).select(*[f.name for f in BAD_SCHEMA]),
+                      f"{stage}/quarantine")
+        index = (
+            self.index().join(win.select("file_name"), "file_name", "left_anti")
+            .unionByName(win.select("file_name", "loaded_at", "side"))
+            .withColumn("placeholder", F.lit(False))
+        )
+        index.write.mode("overwrite").parquet(f"{stage}/index")
+        self.spark.read.parquet(f"{stage}/index").write.mode("overwrite").parquet(self.index_path)
+        return win
+
+    def _replace(self, path: str, schema: StructType, win: DataFrame, touched: DataFrame, new_rows: DataFrame,
+                 stage: str) -> None:
+        current = self.spark.read.schema(schema).parquet(path).where(F.col("line_no").isNotNull())
+        kept = (
+            current.join(F.broadcast(touched), ["side", "bucket"], "left_semi")
+            .join(win.select("file_name"), "file_name", "left_anti")
+        )
+        # one empty marker row per touched partition, so a partition left without rows is still replaced
+        markers = touched.select(*[
+            (F.col(f.name) if f.name in ("side", "bucket") else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema])
+        staged = kept.unionByName(new_rows).unionByName(markers)
+        staged.write.mode("overwrite").partitionBy("side", "bucket").parquet(stage)
+        (
+            self.spark.read.schema(schema).parquet(stage).repartition("side", "bucket")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("side", "bucket").parquet(path)
+        )
