@@ -105,7 +105,7 @@ def cell_key(df: DataFrame) -> DataFrame:
     return df.withColumn("cell_key", packed)
 
 
-def _keyed_join(left: DataFrame, right: DataFrame, broadcast_right: bool, broadcast_left: bool = False,
+def keyed_join(left: DataFrame, right: DataFrame, broadcast_right: bool, broadcast_left: bool = False,
                 extra_keys: list[str] | None = None) -> DataFrame:
     """Equi-join on the packed key, confirming both indexes so keys that collide never match."""
     lk = cell_key(left)
@@ -161,7 +161,7 @@ def _salted_join(r_cells: DataFrame, s_cells: DataFrame, splits: DataFrame) -> D
         .withColumn("r_bucket", F.explode(F.sequence(F.lit(0).cast("long"), (r_s - 1).cast("long"))))
         .drop("r_split", "s_split")
     )
-    joined = _keyed_join(r_keyed.hint("merge"), s_keyed, False, extra_keys=["r_bucket", "s_bucket"])
+    joined = keyed_join(r_keyed.hint("merge"), s_keyed, False, extra_keys=["r_bucket", "s_bucket"])
     return joined.drop("r_bucket", "s_bucket")
 
 
@@ -194,13 +194,13 @@ def matched_pairs(r: DataFrame, s: DataFrame, grid: Grid, *, broadcast_max_rows:
     r_copies_bound = n_r * max_join_copies(grid)
     if n_r == 0 or n_s == 0:
         r_cells, s_cells = tag_join_sides(r, s, grid, r_extra, s_extra)
-        joined = _keyed_join(r_cells.limit(0), s_cells.limit(0), False)
+        joined = keyed_join(r_cells.limit(0), s_cells.limit(0), False)
     elif n_s <= limit and n_s <= r_copies_bound:
         r_cells, s_cells = tag_join_sides(_spread(r), s, grid, r_extra, s_extra)
-        joined = _keyed_join(r_cells, s_cells, broadcast_right=True)
+        joined = keyed_join(r_cells, s_cells, broadcast_right=True)
     elif r_copies_bound <= limit:
         r_cells, s_cells = tag_join_sides(r, _spread(s), grid, r_extra, s_extra)
-        joined = _keyed_join(r_cells, s_cells, broadcast_right=False, broadcast_left=True)
+        joined = keyed_join(r_cells, s_cells, broadcast_right=False, broadcast_left=True)
     else:
         r_cells, s_cells = tag_join_sides(r, s, grid, r_extra, s_extra)
         loads = cell_loads(r_cells, s_cells)
@@ -208,7 +208,7 @@ def matched_pairs(r: DataFrame, s: DataFrame, grid: Grid, *, broadcast_max_rows:
         total, peak = total or 0, peak or 0
         threshold = max(float(split_budget), math.ceil(total / max(1, max_hot_cells)))
         if peak <= threshold:
-            joined = _keyed_join(r_cells.hint("merge"), s_cells, False)
+            joined = keyed_join(r_cells.hint("merge"), s_cells, False)
         else:
             joined = _salted_join(r_cells, s_cells, hot_cell_splits(loads, threshold))
     out = filter_within_distance(with_distance(joined), grid.eps)

@@ -23,7 +23,7 @@ from proxigrid.sources import deliveries as dl
 from proxigrid.sources.points import scan_points_lines
 from proxigrid.operators.grid import Grid, assign_home_cell, envelope_cell_range, replicate_to_cells
 from proxigrid.operators.join import distance_join as _distance_join
-from proxigrid.operators.join import distinct_pairs, matched_pairs
+from proxigrid.operators.join import keyed_join, distinct_pairs, matched_pairs
 from proxigrid.functions.points import is_usable, usable_points
 from proxigrid.session import fresh_path
 from proxigrid.sources.points import read_table
@@ -337,3 +337,19 @@ def approx_distinct_neighbor_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_neighbor_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ap.approx_neighbor_quantiles(pairs(spark, root))
+
+
+def candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every (R copy, S row) sharing a cell under the exact envelope, before the distance test."""
+    g = grid()
+    rc = diag.r_copies(tracks(spark, root), g).select(
+        F.col("id").alias("r_id"), F.col("lon").alias("r_lon"), F.col("lat").alias("r_lat"), "cell_x", "cell_y")
+    sc = diag.s_homes(landmarks(spark, root), g).select(
+        F.col("id").alias("s_id"), F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"), "cell_x", "cell_y")
+    return keyed_join(rc, sc, broadcast_right=False).select("cell_x", "cell_y", "r_id", "r_lon", "r_lat", "s_id", "s_lon", "s_lat")
+
+
+def cell_occupancy_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per side: occupied cells and the min, max and mean rows per cell, without writing files."""
+    return diag.cell_occupancy_stats(cell_occupancy(spark, root)).select(
+        "side", "cells", "min_count", "max_count", "avg_count")
