@@ -1,9 +1,10 @@
 """Connected groups of points linked by within-eps pairs: proximity components and density clusters.
 
-Components are found by min-label propagation with pointer jumping, iterated
-as DataFrame joins and grouped minimums until no label changes. Each round's
-labels are checkpointed to the session's reliable checkpoint folder, so lineage
-stays short and a lost executor recomputes at most one round.
+Components are found by alternating large-star and small-star steps, each a
+grouped minimum and a join, until every component is a star around its
+smallest node. Each step's edges are checkpointed to the session's reliable
+checkpoint folder, so lineage stays short and a lost executor recomputes at
+most one step.
 """
 
 from __future__ import annotations
@@ -23,51 +24,68 @@ def _settle(df: DataFrame) -> DataFrame:
     return kept.checkpoint(eager=True)
 
 
+def _symmetric(edges: DataFrame) -> DataFrame:
+    """Both orientations of each edge, without self loops or repeats."""
+    return (
+        edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
+        .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        .where(F.col("u") != F.col("v")).distinct()
+    )
+
+
+def _large_star(nbr: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    m = nbr.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return nbr.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(nbr: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    lower = nbr.where(F.col("v") < F.col("u"))
+    m = lower.groupBy("u").agg(F.min("v").alias("m"))
+    to_min = lower.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    self_link = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    # an edge to a larger neighbour is handled from that neighbour's side
+    return to_min.unionByName(self_link)
+
+
+def _is_star_forest(nbr: DataFrame) -> bool:
+    """True when no node has both a smaller and a larger neighbour: every component is a star."""
+    per = nbr.groupBy("u").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    return per.where((F.col("lo") < F.col("u")) & (F.col("hi") > F.col("u"))).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``edges`` has long columns src, dst (either direction; self loops allowed);
     ``nodes`` optionally adds nodes without edges, in a column named node.
-    Returns node, component.
+    Alternates large-star and small-star steps (Kiveris et al., 2014) until each
+    component is a star around its smallest node; each step keeps the edge count
+    at most the input's. Returns node, component.
     """
     spark = edges.sparkSession
     work_dir(spark)
-    both = (
-        edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-        .where(F.col("u") != F.col("v")).distinct()
-    ).checkpoint()
-    labels = both.groupBy("u").agg(F.min("v").alias("m")).select(
-        F.col("u").alias("node"), F.least("u", "m").alias("label"))
-    if nodes is not None:
-        labels = (
-            labels.unionByName(nodes.select("node", F.col("node").alias("label")))
-            .groupBy("node").agg(F.min("label").alias("label"))
-        )
-    labels = _settle(labels)
+    nbr = _settle(_symmetric(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
     for _ in range(max_rounds):
-        # one hop: the smallest label among a node's neighbours
-        hop = (
-            both.join(labels.withColumnRenamed("node", "v"), "v")
-            .groupBy("u").agg(F.min("label").alias("hop"))
-            .withColumnRenamed("u", "node")
-        )
-        stepped = labels.join(hop, "node", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        # pointer jumping: take the label of one's label
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = _settle(stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
+        large = _settle(_symmetric(_large_star(nbr)))
+        nbr.unpersist()
+        small = _settle(_symmetric(_small_star(large)))
+        large.unpersist()
+        nbr = small
+        if _is_star_forest(nbr):
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    labels = nbr.groupBy("u").agg(F.min("v").alias("m")).select(
+        F.col("u").alias("node"), F.least("u", "m").alias("component"))
+    if nodes is not None:
+        labels = (
+            labels.unionByName(nodes.select("node", F.col("node").alias("component")))
+            .groupBy("node").agg(F.min("component").alias("component"))
+        )
+    return labels
 
 
 def proximity_components(pairs: DataFrame) -> DataFrame:
