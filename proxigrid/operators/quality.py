@@ -7,8 +7,11 @@ pre-aggregated on the map side.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -169,6 +172,8 @@ def conflicting_ids(r: DataFrame, s: DataFrame) -> DataFrame:
     the hulls of one id are merged for the final distance, so no task holds an
     unbounded group and no pairs are emitted beyond the hull.
     """
+    # ship this module's helpers with the tasks, so workers need not have the package installed
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     pos = distinct_positions(tag_sides(r, s)).select(*POSITION)
     counts = pos.groupBy("side", "id").agg(F.count(F.lit(1)).alias("positions")).where(F.col("positions") >= 2)
     moved = pos.join(counts, ["side", "id"], "inner")
