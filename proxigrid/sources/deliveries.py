@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from proxigrid.functions.text import fields, parse_id, parse_number, strip_one_cr
+from proxigrid.functions.text import POINT_LINE_PATTERN, fields, parse_id, strip_one_cr
 from proxigrid.operators.lookup import join_checked
 
 
@@ -38,27 +38,36 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add text (one trailing CR removed), blank, point, reason, id, lon and lat to raw lines.
-
-    reason is null for blank lines and points, else the first problem found:
-    'fields' (not exactly three tab-separated fields), 'id' or 'coordinate'.
+    """Add blank, point, reason, id, lon and lat to raw lines (one trailing CR removed first).
+
+    A point has exactly three tab-separated fields: an integer within 64 bits and
+    two finite numbers. One anchored pattern decides the shape of the common,
+    good line; the field-by-field checks that name a reason run only for the
+    others. reason is null for blank lines and points, else the first problem:
+    'fields' (not exactly three fields), 'id' or 'coordinate'. id, lon and lat
+    are set for points only.
     """
     text = strip_one_cr(F.col("line"))
     parts = fields(text)
-    id_ = parse_id(F.get(parts, 0))
-    lon = parse_number(F.get(parts, 1), allow_nan=False)
-    lat = parse_number(F.get(parts, 2), allow_nan=False)
+    id_ = F.get(parts, 0).try_cast("long")
+    lon = F.get(parts, 1).try_cast("double")
+    lat = F.get(parts, 2).try_cast("double")
+    finite = (F.abs(lon) < F.lit(float("inf"))) & (F.abs(lat) < F.lit(float("inf")))
     blank = F.length(text) == 0
-    reason = (
-        F.when(blank, F.lit(None).cast("string"))
-        .when(F.size(parts) != 3, "fields")
-        .when(id_.isNull(), "id")
-        .when(lon.isNull() | lat.isNull(), "coordinate")
+    shaped = text.rlike(POINT_LINE_PATTERN)
+    point = shaped & id_.isNotNull() & finite
+    staged = lines.select("*", blank.alias("blank"), point.alias("point"), parts.alias("_parts"))
+    p = F.col("_parts")
+    return staged.select(
+        *lines.columns, "blank", "point",
+        F.when(F.col("blank") | F.col("point"), F.lit(None).cast("string"))
+        .when(F.size(p) != 3, "fields")
+        .when(parse_id(F.get(p, 0)).isNull(), "id")
+        .otherwise("coordinate").alias("reason"),
+        F.when(F.col("point"), F.get(p, 0).try_cast("long")).alias("id"),
+        F.when(F.col("point"), F.get(p, 1).try_cast("double")).alias("lon"),
+        F.when(F.col("point"), F.get(p, 2).try_cast("double")).alias("lat"),
     )
-    return lines.select(
-        "*", blank.alias("blank"), reason.alias("reason"),
-        id_.alias("id"), lon.alias("lon"), lat.alias("lat"),
-    ).withColumn("point", ~F.col("blank") & F.col("reason").isNull())
 
 
 def point_rows(lines: DataFrame) -> DataFrame:
