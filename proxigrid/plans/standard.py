@@ -301,7 +301,10 @@ def delivered_pair_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.pair_count_job(point_lines(spark, root), fresh_path(spark, "pair_count"), EPS, CELL_FACTOR, ORIGIN)
+    """Query A end to end into a new folder, then rerun over it: the rerun replaces the first output."""
+    out = fresh_path(spark, "pair_count")
+    jobs.pair_count_job(point_lines(spark, root), out, EPS, CELL_FACTOR, ORIGIN)
+    return jobs.pair_count_job(point_lines(spark, root), out, EPS, CELL_FACTOR, ORIGIN, mode="overwrite")
 
 
 def dense_points_job(spark: SparkSession, root: str) -> DataFrame:

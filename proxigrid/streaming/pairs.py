@@ -29,7 +29,7 @@ class PairTable:
         self.table_path = f"{self.path}/table"
         self.eps, self.cell_factor, self.origin = eps, cell_factor, origin
         if not path_exists(spark, self.table_path):
-            spark.createDataFrame([], PAIR_SCHEMA).write.mode("overwrite").parquet(self.table_path)
+            spark.createDataFrame([], PAIR_SCHEMA).write.mode("errorifexists").parquet(self.table_path)
 
     def pairs(self) -> DataFrame:
         return self.spark.read.schema(PAIR_SCHEMA).parquet(self.table_path)

@@ -67,7 +67,7 @@ class FileTable:
                                     (self.bad_path, BAD_SCHEMA, ["side", "bucket"]),
                                     (self.index_path, INDEX_SCHEMA, None)):
             if not path_exists(self.spark, path):
-                w = self.spark.createDataFrame([], schema).write.mode("overwrite")
+                w = self.spark.createDataFrame([], schema).write.mode("errorifexists")
                 (w.partitionBy(*parts) if parts else w).parquet(path)
 
     def points(self) -> DataFrame:

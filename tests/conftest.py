@@ -29,4 +29,4 @@ def sf0001(data_dir):
 
 @pytest.fixture(scope="session")
 def odd(data_dir):
-    return f"{os.path.dirname(data_dir)}/odd" if not os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/odd"
+    return f"{data_dir}/odd"
