@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -203,14 +204,18 @@ def matched_pairs(r: DataFrame, s: DataFrame, grid: Grid, *, broadcast_max_rows:
         joined = keyed_join(r_cells, s_cells, broadcast_right=False, broadcast_left=True)
     else:
         r_cells, s_cells = tag_join_sides(r, s, grid, r_extra, s_extra)
-        loads = cell_loads(r_cells, s_cells)
+        loads = cell_loads(r_cells, s_cells).persist(StorageLevel.MEMORY_AND_DISK)
         total, peak = loads.agg(F.sum("candidates"), F.max("candidates")).first()
         total, peak = total or 0, peak or 0
         threshold = max(float(split_budget), math.ceil(total / max(1, max_hot_cells)))
         if peak <= threshold:
             joined = keyed_join(r_cells.hint("merge"), s_cells, False)
         else:
-            joined = _salted_join(r_cells, s_cells, hot_cell_splits(loads, threshold))
+            # at most max_hot_cells rows by the choice of threshold; computed once, then broadcast
+            splits = hot_cell_splits(loads, threshold).persist(StorageLevel.MEMORY_AND_DISK)
+            splits.count()
+            joined = _salted_join(r_cells, s_cells, splits)
+        loads.unpersist()
     out = filter_within_distance(with_distance(joined), grid.eps)
     cols = ["r_id", "s_id", "distance"]
     if keep_columns:
