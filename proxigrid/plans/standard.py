@@ -301,9 +301,8 @@ def delivered_pair_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_count_job(spark: SparkSession, root: str) -> DataFrame:
-    """Query A end to end into a new folder, then rerun over it: the rerun replaces the first output."""
+    """Query A end to end into a new folder of this run, replacing it on a rerun."""
     out = fresh_path(spark, "pair_count")
-    jobs.pair_count_job(point_lines(spark, root), out, EPS, CELL_FACTOR, ORIGIN)
     return jobs.pair_count_job(point_lines(spark, root), out, EPS, CELL_FACTOR, ORIGIN, mode="overwrite")
 
 
