@@ -100,31 +100,33 @@ def _input_rows(r: DataFrame, s: DataFrame) -> tuple[int, int]:
     return got.get(0, 0), got.get(1, 0)
 
 
-def cell_key(df: DataFrame) -> DataFrame:
-    """Pack the two cell indexes into one long key; exact for indexes within 32 bits."""
-    packed = F.shiftleft(F.col("cell_x"), 32).bitwiseXOR(F.col("cell_y").bitwiseAND(F.lit(0xFFFFFFFF)))
-    return df.withColumn("cell_key", packed)
-
-
 def keyed_join(left: DataFrame, right: DataFrame, broadcast_right: bool, broadcast_left: bool = False,
                 extra_keys: list[str] | None = None) -> DataFrame:
-    """Equi-join on the packed key, confirming both indexes so keys that collide never match."""
-    lk = cell_key(left)
-    rk = cell_key(right).withColumnRenamed("cell_x", "_s_cell_x").withColumnRenamed("cell_y", "_s_cell_y")
+    """Equi-join on the packed key, confirming both indexes so keys that collide never match.
+
+    Both sides carry cell_x, cell_y (and any ``extra_keys``); the result keeps the
+    left side's copies of them and every other column of both sides.
+    """
+    extra = list(extra_keys or [])
+    shared = ["cell_x", "cell_y", *extra]
+    lk = left.select("*", _packed("cell_x", "cell_y").alias("_l_key"))
+    rk = right.select(*[F.col(c).alias(f"_r_{c}") if c in shared else F.col(c) for c in right.columns],
+                      _packed("cell_x", "cell_y").alias("_r_key"))
     if broadcast_right:
         rk = F.broadcast(rk)
     if broadcast_left:
         lk = F.broadcast(lk)
-    same_cell = (lk["cell_x"].bitwiseXOR(rk["_s_cell_x"]).bitwiseOR(lk["cell_y"].bitwiseXOR(rk["_s_cell_y"]))) == 0
-    cond = lk["cell_key"] == rk["cell_key"]
-    for k in extra_keys or []:
-        cond = cond & (lk[k] == rk[k])
-    joined = lk.join(rk, cond & same_cell, "inner")
-    drop = ["_s_cell_x", "_s_cell_y"] + [rk[k] for k in extra_keys or []]
-    out = joined.drop(rk["cell_key"]).drop(lk["cell_key"])
-    for c in drop:
-        out = out.drop(c)
-    return out
+    same_cell = (F.col("cell_x").bitwiseXOR(F.col("_r_cell_x"))
+                 .bitwiseOR(F.col("cell_y").bitwiseXOR(F.col("_r_cell_y")))) == 0
+    cond = F.col("_l_key") == F.col("_r_key")
+    for k in extra:
+        cond = cond & (F.col(k) == F.col(f"_r_{k}"))
+    keep = [*left.columns, *[c for c in right.columns if c not in shared]]
+    return lk.join(rk, cond & same_cell, "inner").select(*keep)
+
+
+def _packed(x: str, y: str) -> F.Column:
+    return F.shiftleft(F.col(x), 32).bitwiseXOR(F.col(y).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def cell_loads(r_cells: DataFrame, s_cells: DataFrame) -> DataFrame:
@@ -216,11 +218,12 @@ def matched_pairs(r: DataFrame, s: DataFrame, grid: Grid, *, broadcast_max_rows:
             splits.count()
             joined = _salted_join(r_cells, s_cells, splits)
         loads.unpersist()
-    out = filter_within_distance(with_distance(joined), grid.eps)
-    cols = ["r_id", "s_id", "distance"]
+    cols = ["r_id", "s_id"]
     if keep_columns:
-        cols = ["r_id", "r_lon", "r_lat", "s_id", "s_lon", "s_lat", "distance"]
-    return out.select(*cols, *(r_extra or []), *(s_extra or []))
+        cols = ["r_id", "r_lon", "r_lat", "s_id", "s_lon", "s_lat"]
+    d = pair_distance(F.col("r_lon"), F.col("r_lat"), F.col("s_lon"), F.col("s_lat"))
+    out = joined.select(*cols, d.alias("distance"), *(r_extra or []), *(s_extra or []))
+    return out.where(F.col("distance") <= F.lit(float(grid.eps)))
 
 
 def distance_join(r: DataFrame, s: DataFrame, eps: float, cell_factor: float = 4,
