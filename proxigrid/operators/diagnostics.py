@@ -53,6 +53,7 @@ def hot_cells(r: DataFrame, s: DataFrame, grid: Grid, n: int = 20) -> DataFrame:
     cost = cell_join_cost(r, s, grid).where(F.col("candidates") > 0)
     total = cost.agg(F.sum("candidates")).first()[0] or 0
     top = cost.orderBy(F.col("candidates").desc(), "cell_x", "cell_y").limit(int(n))
+    # the ranking window sees only the n rows kept by the limit
     rank = F.row_number().over(Window.orderBy(F.col("candidates").desc(), "cell_x", "cell_y"))
     share = F.col("candidates") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return top.select(rank.cast("int").alias("rank"), *CELL_KEYS, "candidates", share.alias("share"))
