@@ -95,6 +95,8 @@ def proximity_components(pairs: DataFrame) -> DataFrame:
     ids to the smallest of them (a star), which keeps the edge count at the pair
     count. S ids take the label of that smallest R id.
     """
+    work_dir(pairs.sparkSession)
+    pairs = _settle(pairs.select("r_id", "s_id"))
     hub = pairs.groupBy("s_id").agg(F.min("r_id").alias("hub"))
     star = pairs.join(hub, "s_id").select(F.col("r_id").alias("src"), F.col("hub").alias("dst"))
     r_nodes = pairs.select(F.col("r_id").alias("node")).distinct()
@@ -112,6 +114,8 @@ def density_clusters(self_pairs: DataFrame, k: int) -> DataFrame:
     through chains of cores form a cluster named by its smallest core id; a
     non-core id linked to cores joins the smallest of their clusters.
     """
+    work_dir(self_pairs.sparkSession)
+    self_pairs = _settle(self_pairs.select("r_id", "s_id"))
     counts = nb.neighbor_counts(self_pairs)
     core = counts.where(F.col("neighbor_count") > F.lit(int(k))).select(F.col("r_id").alias("id"))
     links = self_pairs.where(F.col("r_id") != F.col("s_id")).select("r_id", "s_id")
