@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from proxigrid.operators import neighbors as nb
 from proxigrid.session import work_dir
 
-MAX_ROUNDS = 100
-
 
 def _settle(df: DataFrame) -> DataFrame:
-    """Compute once, keep in memory for this round's reuse, and cut lineage with a reliable checkpoint."""
-    kept = df.persist()
-    return kept.checkpoint(eager=True)
+    """Compute once and cut lineage with a reliable checkpoint, which Spark drops when nothing refers to it."""
+    return df.checkpoint(eager=True)
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -50,13 +47,12 @@ def _small_star(nbr: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(nbr: DataFrame) -> bool:
-    """True when no node has both a smaller and a larger neighbour: every component is a star."""
+    """True when every component is a star around its smallest node: a node with a smaller neighbour has no other."""
     per = nbr.groupBy("u").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    return per.where((F.col("lo") < F.col("u")) & (F.col("hi") > F.col("u"))).limit(1).count() == 0
+    return per.where((F.col("lo") < F.col("u")) & (F.col("hi") != F.col("lo"))).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``edges`` has long columns src, dst (either direction; self loops allowed);
@@ -65,19 +61,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     component is a star around its smallest node; each step keeps the edge count
     at most the input's. Returns node, component.
     """
-    spark = edges.sparkSession
-    work_dir(spark)
+    work_dir(edges.sparkSession)
     nbr = _settle(_symmetric(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
-    for _ in range(max_rounds):
-        large = _settle(_symmetric(_large_star(nbr)))
-        nbr.unpersist()
-        small = _settle(_symmetric(_small_star(large)))
-        large.unpersist()
-        nbr = small
-        if _is_star_forest(nbr):
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    while not _is_star_forest(nbr):
+        nbr = _settle(_symmetric(_small_star(_settle(_symmetric(_large_star(nbr))))))
     labels = nbr.groupBy("u").agg(F.min("v").alias("m")).select(
         F.col("u").alias("node"), F.least("u", "m").alias("component"))
     if nodes is not None:
