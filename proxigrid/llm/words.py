@@ -14,6 +14,9 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**64, 256, dtype=np.uint64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes of text hashed in one go.
+BYTES_AT_ONCE = 1 << 20
+
 _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
 
@@ -41,19 +44,30 @@ def mix(x: np.ndarray) -> np.ndarray:
 def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words begin (one more entry than texts).
 
-    A null text has no words.
+    A null text has no words. Texts are hashed about ``BYTES_AT_ONCE`` at a time, which bounds the memory for long batches.
     """
-    raw = [b"" if t is None else t.encode("utf-8", "surrogatepass").lower() for t in texts]
+    found, counts, held, size = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], [], 0
+    for t in texts:
+        held.append(b"" if t is None else t.encode("utf-8", "surrogatepass").lower())
+        size += len(held[-1]) + 1
+        if size >= BYTES_AT_ONCE:
+            _hash_texts(held, found, counts)
+            held, size = [], 0
+    if held:
+        _hash_texts(held, found, counts)
+    return np.concatenate(found), np.cumsum(np.concatenate(counts))
+
+
+def _hash_texts(raw: list[bytes], found: list[np.ndarray], counts: list[np.ndarray]) -> None:
+    """Append the word hashes of lower-case texts and how many words each text has."""
     data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
-    space = _IS_SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True))
+    edges = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True))
     begins, ends = edges[::2], edges[1::2]
     powers, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[begins]) * inverse[begins])
-    text_begins = np.cumsum([0] + [len(r) + 1 for r in raw])
-    return hashes, np.searchsorted(begins, text_begins)
+    found.append(mix((sums[ends] - sums[begins]) * inverse[begins]))
+    counts.append(np.diff(np.searchsorted(begins, np.cumsum([0] + [len(r) + 1 for r in raw]))))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
