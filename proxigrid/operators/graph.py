@@ -22,12 +22,9 @@ def _settle(df: DataFrame) -> DataFrame:
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
-    """Both orientations of each edge, without self loops or repeats."""
-    return (
-        edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        .where(F.col("u") != F.col("v")).distinct()
-    )
+    """Both orientations of each edge, without self loops or repeats; the edges are computed once."""
+    both = F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")))
+    return edges.where("a <> b").select(F.explode(both).alias("e")).select("e.u", "e.v").distinct()
 
 
 def _large_star(nbr: DataFrame) -> DataFrame:
