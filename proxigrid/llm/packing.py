@@ -22,9 +22,9 @@ from proxigrid.llm.tables import numbered, stored
 from proxigrid.llm.tokens import encoder, share_tokenizer
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
-SIZE_GROUPS = 80
+SIZE_GROUPS = 200
 #: Pieces longer than this share of a sequence are planned as combinations; shorter ones fill gaps.
-LONG_SHARE = 0.45
+LONG_SHARE = 0.48
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:

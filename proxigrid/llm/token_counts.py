@@ -19,8 +19,8 @@ CACHE_SCHEMA = "digest binary, n_tokens long"
 class TokenCountCache:
     """Stored token counts, one folder per tokenizer version, one row per content digest.
 
-    Counts only ever get added. A run that stops half-way or two runs at once may store a digest twice,
-    always with the same count; reading keeps one.
+    Counts only ever get added. Repeated rows of one document or two runs at once may store a digest twice, always with
+    the same count; reading keeps one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tokenizer: str):
