@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from proxigrid.operators.graph import connected_components
 from proxigrid.plans import standard
 from tests.frames import duck, oracle
 
@@ -88,3 +89,8 @@ def test_estimates_within_bounds(spark, sf001):
         assert v in counts
         assert sum(c <= v for c in counts) >= (q - 0.01) * n
         assert sum(c < v for c in counts) <= (q + 0.01) * n
+
+
+def test_components_join_a_node_between_two_smaller_ones(spark):
+    edges = spark.createDataFrame([(1, 3), (3, 4), (4, 5), (2, 5)], "src long, dst long")
+    assert {r.component for r in connected_components(edges).collect()} == {1}
