@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +14,8 @@ def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "in
 
     The count is exact, so the broadcast is always of a proven size. Beyond the
     bound the shuffle join relies on adaptive execution to split a skewed key.
-    ``small`` is kept (memory, then disk) so the join does not compute it again.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.count()
-    if n <= max_rows:
+    if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 

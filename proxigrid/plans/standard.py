@@ -9,6 +9,8 @@ the grid origin at the low corner of the settings box, (-118.0, 18.0).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from proxigrid.operators.grid import Grid, assign_home_cell, envelope_cell_range
 from proxigrid.operators.join import distance_join as _distance_join
 from proxigrid.operators.join import keyed_join, distinct_pairs, matched_pairs
 from proxigrid.functions.points import is_usable, usable_points
-from proxigrid.session import fresh_path
+from proxigrid.session import fresh_path, work_dir
 from proxigrid.sources.points import read_table
 
 EPS = 0.003
@@ -73,6 +75,12 @@ def pair_count(spark: SparkSession, root: str) -> DataFrame:
     return nb.pair_count(pairs(spark, root))
 
 
+def pair_count_skewed(spark: SparkSession, root: str) -> DataFrame:
+    """Query A where a third of the R rows lie in one cell."""
+    crowded = read_table(spark, root, "skewed_track_points")
+    return nb.pair_count(_distance_join(crowded, landmarks(spark, root), EPS, CELL_FACTOR, ORIGIN))
+
+
 def candidate_count(spark: SparkSession, root: str) -> DataFrame:
     return diag.candidate_count(tracks(spark, root), landmarks(spark, root), grid())
 
@@ -151,6 +159,19 @@ def line_neighbor_counts(spark: SparkSession, root: str) -> DataFrame:
         "line_id", "vertices", F.coalesce(F.col("landmark_points"), F.lit(0)).cast("long").alias("landmark_points"))
 
 
+def landmark_line_access(spark: SparkSession, root: str) -> DataFrame:
+    """Per area landmark: how many rail lines pass within eps and the nearest of them (ties to the smaller line_id)."""
+    t = tracks(spark, root).where(F.col("line_id").isNotNull())
+    s = landmarks(spark, root).where(F.col("landmark_id").isNotNull())
+    near = (
+        matched_pairs(t, s, grid(), r_extra=["line_id"], s_extra=["landmark_id"])
+        .groupBy("landmark_id", "line_id").agg(F.min("distance").alias("distance"))
+        .groupBy("landmark_id").agg(F.count(F.lit(1)).alias("lines"), F.min(F.struct("distance", "line_id")).alias("nearest"))
+    )
+    return s.where(is_usable()).select("landmark_id").distinct().join(near, "landmark_id", "left").select(
+        "landmark_id", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "nearest.line_id", "nearest.distance")
+
+
 def usable_points_with_line(t: DataFrame) -> DataFrame:
     return t.where(is_usable()).select("id", "line_id")
 
@@ -196,7 +217,10 @@ def duplicate_point_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_points(spark: SparkSession, root: str) -> DataFrame:
-    return qa.clean_points(tracks(spark, root), landmarks(spark, root))
+    """Usable rows of both sides without exact repeats, written as one table partitioned by side."""
+    path = fresh_path(spark, "clean_points")
+    qa.clean_points(tracks(spark, root), landmarks(spark, root)).write.partitionBy("side").parquet(path)
+    return spark.read.schema("id long, lon double, lat double, side string").parquet(path).select("side", "id", "lon", "lat")
 
 
 def run_settings(spark: SparkSession, root: str) -> DataFrame:
@@ -243,8 +267,8 @@ def settings_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scenario_log(spark: SparkSession, root: str) -> DataFrame:
-    """The sweep's log: computed, written (replacing rows per run_id), and read back."""
-    path = fresh_path(spark, "scenario_log")
+    """The sweep's log, one for each folder of tables: a rerun replaces the rows of its runs."""
+    path = f"{work_dir(spark)}/scenario_log-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
     rows = st.scenario_rows(tracks(spark, root), landmarks(spark, root), run_settings(spark, root))
     st.write_scenario_log(rows, path)
     return st.read_scenario_log(spark, path)

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "proxigrid" / "plans" / "sql"
-TABLES = ("track_points", "landmark_points", "point_lines", "run_settings")
+TABLES = ("track_points", "landmark_points", "point_lines", "run_settings", "skewed_track_points")
 
 
 class Result:
