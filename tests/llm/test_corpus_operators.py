@@ -141,6 +141,25 @@ def test_groups_match_brute_force(spark, words, percent):
     assert sorted(map(tuple, got)) == [(i, len(sets[i]), group[i]) for i in range(len(docs))]
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    """A near copy is found in another batch of rows, although both batches hold many pages that share most shingles."""
+    rng = np.random.default_rng(11)
+    template = [f"t{i}" for i in range(920)]
+    # made-up pages: one template, then words of their own
+    own = [[f"p{p}w{i}" for i in range(80)] for p in range(400)]
+    for p in range(1, 200, 4):
+        own[200 + p] = own[p].copy()
+        for i in rng.choice(80, 45, replace=False):
+            own[200 + p][i] = f"p{200 + p}w{i}"
+    docs = spark.createDataFrame([(p, " ".join(template + words)) for p, words in enumerate(own)], "doc_id long, text string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 200)
+    try:
+        got = {r.doc_id: r.component_id for r in similar_groups(docs.coalesce(1), words=1, percent=90).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {p: p - 200 if p >= 200 and p % 4 == 1 else p for p in range(400)}
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item = [f"w{i}" for i in range(30)]
     changed = item.copy()
