@@ -7,6 +7,7 @@ equal hashes under a mask are lined up, and the overlap around the hit is measur
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from proxigrid.llm.words import mix, word_hashes
 
-#: Words that count (1) and words that are ignored (0); a replaced word spoils a window only under some masks.
-MASKS = ("11101100111", "11011110011", "10111011101")
+#: Words that count (1) and words that are ignored (0). However the replaced words lie in an overlap as described below, one
+#: of these masks fits between them.
+MASKS = ("11101111", "111010001011", "1100110111", "1101001010011", "111110011", "11011000111")
 #: An overlap has this many words at least, or the whole item if that is shorter, and this share of them equal.
 MIN_WORDS, MIN_EQUAL = 13, 0.8
 #: Benchmark words searched for at once; a larger benchmark takes more passes over the documents.
@@ -38,21 +40,21 @@ class Benchmark:
             at = np.arange(len(hashes))
             inside = at + len(mask) <= self.begins[1:][self.item[: len(at)]]
             order = np.argsort(hashes[inside], kind="stable")
-            self.seeds.append((hashes[inside][order], at[inside][order]))
-        # items shorter than a window are looked up whole
+            self.seeds.append((mask, hashes[inside][order], at[inside][order]))
+        # items under MIN_WORDS are looked up whole
         sizes = np.diff(self.begins)
-        self.short = [(int(n), self.begins[:-1][sizes == n]) for n in np.unique(sizes) if 3 < n < len(MASKS[0])]
+        for n in np.unique(sizes[(sizes > 3) & (sizes < MIN_WORDS)]).tolist():
+            starts = self.begins[:-1][sizes == n]
+            for mask in whole_masks(n):
+                hashes = masked(self.words, mask)[starts]
+                order = np.argsort(hashes, kind="stable")
+                self.seeds.append((mask, hashes[order], starts[order]))
 
     def overlaps(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int, int]]:
         """The longest overlap of each text with each item: text, item, first word in both, words, equal words."""
         words, begins = word_hashes(texts)
         doc = np.repeat(np.arange(len(texts)), np.diff(begins))
-        places = [_matches(masked(words, mask), *seeds) for mask, seeds in zip(MASKS, self.seeds, strict=True)]
-        for n, starts in self.short:
-            whole = masked(self.words, "1" * n)[starts]
-            order = np.argsort(whole, kind="stable")
-            places.append(_matches(masked(words, "1" * n), whole[order], starts[order]))
-        at, to = np.concatenate(places, axis=1)
+        at, to = np.concatenate([_matches(masked(words, mask), *seeds) for mask, *seeds in self.seeds], axis=1)
         # hits of one document on one diagonal of one item belong together
         _, once = np.unique(np.stack([doc[at], self.item[to], at - to]), axis=1, return_index=True)
         best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
@@ -62,10 +64,9 @@ class Benchmark:
             size = back + min(begins[d + 1] - i, self.begins[item + 1] - j)
             i, j = i - back, j - back
             equal = words[i : i + size] == self.words[j : j + size]
-            a, z = best_run(equal)
-            need = min(MIN_WORDS, int(self.begins[item + 1] - self.begins[item]))
+            a, z = longest_passage(equal, min(MIN_WORDS, int(self.begins[item + 1] - self.begins[item])))
             found = (int(z - a), int(equal[a:z].sum()), int(i + a - begins[d]), int(j + a - self.begins[item]))
-            if found[0] >= need and found[1] >= MIN_EQUAL * found[0] and found > best.get((d, item), ()):
+            if z > a and found > best.get((d, item), ()):
                 best[d, item] = found
         for (d, item), (n, same, i, j) in best.items():
             yield d, item, i, j, n, same
@@ -92,12 +93,28 @@ def _matches(hashes: np.ndarray, known: np.ndarray, places: np.ndarray) -> np.nd
     return np.stack([np.repeat(hit, count), places[np.repeat(low[hit], count) + step]])
 
 
-def best_run(equal: np.ndarray) -> tuple[int, int]:
-    """The stretch with the most equal words when each unequal one costs three."""
-    sums = np.concatenate([[0], np.cumsum(np.where(equal, 1, -3))])
-    gain = sums - np.minimum.accumulate(sums)
-    end = int(np.argmax(gain))
-    return int(np.argmin(sums[: end + 1])), end
+def whole_masks(n: int) -> list[str]:
+    """Masks as long as an item of ``n`` words, one of which fits wherever the words lie that may be replaced in it."""
+    spared = n - int(np.ceil(MIN_EQUAL * n))
+    part = np.arange(n) * (spared + 2) // n
+    return ["".join("01"[p not in out] for p in part) for out in combinations(range(spared + 2), spared)]
+
+
+def longest_passage(equal: np.ndarray, need: int) -> tuple[int, int]:
+    """Begin and end of the longest stretch of ``need`` words or more with a share of ``MIN_EQUAL`` equal, or (0, 0).
+
+    Unequal words at its ends are left out as far as ``need`` words remain.
+    """
+    sums = np.concatenate([[0], np.cumsum(100 * equal - round(100 * MIN_EQUAL))])
+    highest_after = np.maximum.accumulate(sums[::-1])[::-1]
+    ends = np.searchsorted(-highest_after, -sums, "right") - 1
+    a = int(np.argmax(ends - np.arange(len(sums))))
+    z = int(ends[a])
+    if z - a < need:
+        return 0, 0
+    same = a + np.flatnonzero(equal[a:z])
+    a = min(int(same[0]), z - need)
+    return a, max(int(same[-1]) + 1, a + need)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

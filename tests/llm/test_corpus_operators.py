@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from proxigrid.llm.decontaminate import benchmark_overlaps
+from proxigrid.llm.decontaminate import Benchmark, benchmark_overlaps
 from proxigrid.llm.id_files import token_file_index, write_token_files
 from proxigrid.llm.language import identify_languages
 from proxigrid.llm.nearest import nearest_neighbours
@@ -170,6 +170,18 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted((r.doc_id, r.item_id, r.words, r.equal) for r in found) == [(1, 7, 30, 30), (2, 7, 30, 28)]
 
 
+@pytest.mark.parametrize("size", [5, 8, 10, 12, 13, 15, 18, 20, 25])
+def test_benchmark_passages_wherever_words_are_replaced(size):
+    """Every item is found in a text that holds it with a fifth of its words replaced, whichever these are."""
+    places = list(combinations(range(size), size // 5))
+    places = [places[i] for i in np.random.default_rng(size).permutation(len(places))[:2000]]
+    item = [f"w{i}" for i in range(size)]
+    texts = [" ".join(["before", *("other" if i in out else w for i, w in enumerate(item)), "after"]) for out in places]
+    found = list(Benchmark(np.array([7]), [" ".join(item)]).overlaps(texts))
+    assert sorted(row[0] for row in found) == list(range(len(texts)))
+    assert all(same == size - size // 5 and same >= 0.8 * n for *_, n, same in found)
+
+
 @pytest.mark.parametrize(("score", "label", "least"), [(score_quality, "quality", 0.9), (score_toxicity, "toxic", 0.9)])
 def test_classifiers_on_unseen_documents(spark, sf001, score, label, least):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
