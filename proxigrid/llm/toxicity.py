@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxigrid.llm.labels import fit_logistic, held_out, labelled_sample
+from proxigrid.llm.tables import stored
 from proxigrid.llm.words import word_hashes
 
 #: Taken off every context count; a word seen in a single context is left to the shared counts.
@@ -107,9 +108,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn_from: Column)
     """Models from a bounded labelled sample, for which ``learn_from`` (over doc_id) holds, and shared counts of all texts.
 
     The vocabulary is bounded by the sample. A fifth of the sample only serves to fit the logistic curve. Without
-    labels of both classes every text gets the label there is, or 0.
+    labelled documents of both classes in ``docs`` every text gets the label there is, or 0.
     """
-    sample, ordinary, toxic = labelled_sample(docs, labels, "toxic", learn_from, SAMPLE_PER_CLASS)
+    present = stored(labels.where(learn_from).join(docs.select("doc_id"), "doc_id", "left_semi"), "present-labels")
+    sample, ordinary, toxic = labelled_sample(docs, present, "toxic", F.lit(True), SAMPLE_PER_CLASS)
     share = toxic / max(ordinary + toxic, 1)
     if share in (0, 1):
         model = ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)

@@ -191,6 +191,13 @@ def test_classifiers_on_unseen_documents(spark, sf001, score, label, least):
     assert empty.count() == 0
 
 
+def test_toxicity_without_toxic_documents(spark):
+    """Labels of documents that are no longer there do not count as a class."""
+    docs = spark.createDataFrame([(i, f"a calm text number{i}") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 20)) for i in range(40)], "doc_id long, toxic int")
+    assert {r.predicted for r in score_toxicity(docs, labels).collect()} == {0}
+
+
 def test_page_languages(spark, sf001):
     pages, docs = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("pages", "documents"))
     rows = identify_languages(pages, docs).collect()
