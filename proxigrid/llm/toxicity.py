@@ -9,6 +9,7 @@ the span whose length-normalised log-likelihoods under the two models differ mos
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,10 @@ DISCOUNT = 1
 SHARED_PRIOR = 50
 #: Words in a row that are compared at once. Longer spans catch toxic phrases of harmless words but blur single ones.
 SPAN = 1
-#: Labelled documents of each class that the models learn from at most.
+#: Labelled documents of each class that the sample for the logistic curve is drawn from at most.
 SAMPLE_PER_CLASS = 10_000
+#: Labels sent to the texts at once; more labels take more passes over the documents.
+LABELS_AT_ONCE = 2_000_000
 #: With fewer labelled documents of a class than this, the logistic curve is fitted on the documents that also teach.
 FEW = 250
 
@@ -62,7 +65,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_spans(texts) + self.shift, -35, 35)))
 
 
-def class_contexts(sample: DataFrame) -> pd.DataFrame:
+def all_labelled(docs: DataFrame, labels: DataFrame, n: int) -> DataFrame:
+    """Every labelled document as (doc_id, label, text), for about ``n`` labels. Texts stay where they are read."""
+    blocks = -(-n // LABELS_AT_ONCE)
+    block = F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.lit(blocks))
+    parts = [labelled_sample(docs, labels.where(block == i), "toxic", F.lit(True), n)[0] for i in range(blocks)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def class_contexts(labelled: DataFrame) -> pd.DataFrame:
     """In how many different contexts each word stands in texts of each label: word, ordinary, toxic.
 
     A context is the word before. Words with one context in either class are left out, as the discount removes them.
@@ -77,9 +88,9 @@ def class_contexts(sample: DataFrame) -> pd.DataFrame:
                                   ["label", "word", "before"])
 
     return (
-        sample.select("label", "text").mapInArrow(pairs, "label int, word long, before long").distinct()
+        labelled.select("label", "text").mapInArrow(pairs, "label int, word long, before long").distinct()
         .groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
-        .where(F.greatest("ordinary", "toxic") > DISCOUNT).toPandas()
+        .where(F.greatest("ordinary", "toxic") > DISCOUNT).toArrow().to_pandas()
     )
 
 
@@ -98,16 +109,16 @@ def corpus_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
         there = np.flatnonzero(total)
         yield pa.record_batch([pa.array(there), pa.array(total[there])], ["place", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.zeros(len(words) + 1, np.int64)
     counts[rows["place"]] = rows["n"]
     return counts[:-1], int(counts.sum())
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn_from: Column) -> ToxicityModel:
-    """Models from a bounded labelled sample, for which ``learn_from`` (over doc_id) holds, and shared counts of all texts.
+    """Models from all labelled documents for which ``learn_from`` (over doc_id) holds, and shared counts of all texts.
 
-    The vocabulary is bounded by the sample. A fifth of the sample only serves to fit the logistic curve. Without
+    A fifth of a bounded sample of them does not teach words but serves to fit the logistic curve. Without
     labelled documents of both classes in ``docs`` every text gets the label there is, or 0.
     """
     present = stored(labels.where(learn_from).join(docs.select("doc_id"), "doc_id", "left_semi"), "present-labels")
@@ -119,7 +130,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn_from: Column)
         return model
     curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(5)) == 0
     few = min(ordinary, toxic) < FEW
-    seen = class_contexts(sample if few else sample.where(~curve))
+    teaching = present if few else present.join(F.broadcast(sample.where(curve).select("doc_id").distinct()), "doc_id", "left_anti")
+    seen = class_contexts(all_labelled(docs, teaching, ordinary + toxic))
     words = seen["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     words, contexts = words[order], seen[["ordinary", "toxic"]].to_numpy(float)[order]

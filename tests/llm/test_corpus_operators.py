@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from proxigrid.llm import toxicity
 from proxigrid.llm.decontaminate import Benchmark, benchmark_overlaps
 from proxigrid.llm.id_files import token_file_index, write_token_files
 from proxigrid.llm.language import identify_languages
@@ -18,7 +20,8 @@ from proxigrid.llm.sharding import assign_shards, jump_hash
 from proxigrid.llm.similar import shingle_sets, similar_groups
 from proxigrid.llm.token_counts import token_counts
 from proxigrid.llm.tokens import TextEncoder, read_tokenizer
-from proxigrid.llm.toxicity import score_toxicity
+from proxigrid.llm.toxicity import score_toxicity, train_toxicity_model
+from proxigrid.llm.words import word_hashes
 from proxigrid.session import fresh_path
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -198,6 +201,17 @@ def test_toxicity_without_toxic_documents(spark):
     assert {r.predicted for r in score_toxicity(docs, labels).collect()} == {0}
 
 
+def test_toxicity_learns_words_from_all_labelled_documents(spark, monkeypatch):
+    """Words that only labelled documents outside the sample show are known too."""
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 20)
+    monkeypatch.setattr(toxicity, "LABELS_AT_ONCE", 300)
+    # made-up texts: each toxic one has one of 40 telling words
+    rows = [(i, f"plain{i % 7} text{i} " + (f"bad{i % 40}" if i < 400 else "fine"), int(i < 400)) for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity_model(table.select("doc_id", "text"), table.select("doc_id", "toxic"), F.lit(True))
+    assert np.isin(word_hashes([f"bad{i}" for i in range(40)])[0], model.words).all()
+
+
 def test_page_languages(spark, sf001):
     pages, docs = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("pages", "documents"))
     rows = identify_languages(pages, docs).collect()
