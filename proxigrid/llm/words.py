@@ -58,15 +58,20 @@ def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.cumsum(np.concatenate(counts))
 
 
-def _hash_texts(raw: list[bytes], found: list[np.ndarray], counts: list[np.ndarray]) -> None:
-    """Append the word hashes of lower-case texts and how many words each text has."""
-    data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
-    edges = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True))
+def run_hashes(data: np.ndarray, is_gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and hash of every run of bytes between gaps; ``is_gap`` is by byte value and ``data`` ends in a gap."""
+    edges = np.flatnonzero(np.diff(is_gap[data], prepend=True))
     begins, ends = edges[::2], edges[1::2]
     powers, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    found.append(mix((sums[ends] - sums[begins]) * inverse[begins]))
+    return begins, ends, mix((sums[ends] - sums[begins]) * inverse[begins])
+
+
+def _hash_texts(raw: list[bytes], found: list[np.ndarray], counts: list[np.ndarray]) -> None:
+    """Append the word hashes of lower-case texts and how many words each text has."""
+    begins, _, hashes = run_hashes(np.frombuffer(b" ".join(raw) + b" ", np.uint8), _IS_SPACE)
+    found.append(hashes)
     counts.append(np.diff(np.searchsorted(begins, np.cumsum([0] + [len(r) + 1 for r in raw]))))
 
 
