@@ -13,6 +13,7 @@ needless count, never a wrong one.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,19 +102,28 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[index] >> bit) & np.uint64(1) > 0
 
 
+def _share(spark: SparkSession, bitmap: np.ndarray) -> Broadcast:
+    return spark.sparkContext.broadcast(zlib.compress(bitmap.tobytes(), 1))
+
+
+def _shared(bitmap: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(bitmap.value), np.uint64)
+
+
 def scan(docs: DataFrame, now: Broadcast, cycle_ago: Broadcast | None) -> DataFrame:
     """Count in one shard all phrases that are due: those active by the bitmap ``now``, but not yet a whole cycle ago.
 
     In the first cycle these are also all single words, and all words of each language under its own hash.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked, done = _shared(now), _shared(cycle_ago) if cycle_ago else None
         for langs, texts in _texts_at_once(batches):
             p = _Phrases(langs, texts)
-            due = [] if cycle_ago else p.hashes[:2]
+            due = p.hashes[:2] if done is None else []
             for n in range(2, LONGEST + 1):
-                active = p.active(n, now.value)
-                if cycle_ago:
-                    active &= ~p.active(n, cycle_ago.value)
+                active = p.active(n, marked)
+                if done is not None:
+                    active &= ~p.active(n, done)
                 due.append(p.hashes[n][active])
             found, counts = np.unique(np.concatenate(due), return_counts=True)
             yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
@@ -133,38 +143,35 @@ def frequent_bitmap(counts: DataFrame, least: int) -> np.ndarray:
     return bitmap
 
 
-def count_phrases(docs: DataFrame, least: int, shards: int = SHARDS) -> tuple[DataFrame, np.ndarray]:
+def count_phrases(docs: DataFrame, least: int, shards: int = SHARDS) -> tuple[DataFrame, Broadcast]:
     """Exact counts (hash, n) of all words and phrases that occur ``least`` times, and their bitmap."""
     spark = docs.sparkSession
     path = fresh_path(spark, "phrase-shards")
     docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))).write.partitionBy("shard").parquet(path)
     dealt = spark.read.schema("lang string, text string, shard int").parquet(path)
     counts = spark.createDataFrame([], "hash long, n long, since int")
-    known = [spark.sparkContext.broadcast(frequent_bitmap(counts, least))]
-    while len(known) <= shards or not np.array_equal(known[-1].value, known[-1 - shards].value):
+    known = [_share(spark, frequent_bitmap(counts, least))]
+    while len(known) <= shards or known[-1].value != known[-1 - shards].value:
         t = len(known) - 1
         found = scan(dealt.where(F.col("shard") == t % shards), known[t], known[t - shards] if t >= shards else None)
         # A phrase first found a cycle ago has been counted everywhere: it is frequent by now or never.
         counts = stored(
             counts.unionByName(found.withColumn("since", F.lit(t))).groupBy("hash").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
             .where((F.col("n") >= least) | (F.col("since") > t + 1 - shards)), "phrase-counts")
-        known.append(spark.sparkContext.broadcast(frequent_bitmap(counts, least)))
-    bitmap = known[-1].value
-    for b in known:
-        b.destroy()
-    return counts.where(F.col("n") >= least).select("hash", "n"), bitmap
+        known.append(_share(spark, frequent_bitmap(counts, least)))
+        if t >= shards:
+            known[t - shards].unpersist()
+    return counts.where(F.col("n") >= least).select("hash", "n"), known[-1]
 
 
-def spell_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def spell_phrases(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     """Language and words of every phrase of two or more words whose hash is marked, once for each task."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.uint64)
+        bitmap, seen = _shared(frequent), np.empty(0, np.uint64)
         for langs, texts in _texts_at_once(batches):
             p = _Phrases(langs, texts)
             for n in range(2, LONGEST + 1):
-                marked = np.flatnonzero(p.whole[n] & _marked(shared.value, p.hashes[n]))
+                marked = np.flatnonzero(p.whole[n] & _marked(bitmap, p.hashes[n]))
                 found, first = np.unique(p.hashes[n][marked], return_index=True)
                 new = ~np.isin(found, seen, assume_unique=True)
                 seen = np.union1d(seen, found[new])
