@@ -68,6 +68,7 @@ class _Phrases:
         self.begins, self.ends, words = run_hashes(data, _IS_GAP)
         piece = np.cumsum(_ENDS_PIECE[data])[self.begins]
         self.text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), self.begins, "right")
+        self.holder = np.array([zlib.crc32(t) for t in texts], np.uint64)[self.text]
         self.hashes = [language_hashes(langs)[self.text]]
         self.whole = [np.ones(len(words), bool)]  # whether that many words follow within the piece
         for n in range(1, LONGEST + 1):
@@ -114,27 +115,31 @@ def scan(docs: DataFrame, now: Broadcast, cycle_ago: Broadcast | None) -> DataFr
     """Count in one shard all phrases that are due: those active by the bitmap ``now``, but not yet a whole cycle ago.
 
     In the first cycle these are also all single words, and all words of each language under its own hash.
+    Returns hash, n and holder, the checksum of a text that has the phrase.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked, done = _shared(now), _shared(cycle_ago) if cycle_ago else None
         for langs, texts in _texts_at_once(batches):
             p = _Phrases(langs, texts)
             due = p.hashes[:2] if done is None else []
+            holders = [p.holder] * len(due)
             for n in range(2, LONGEST + 1):
                 active = p.active(n, marked)
                 if done is not None:
                     active &= ~p.active(n, done)
                 due.append(p.hashes[n][active])
-            found, counts = np.unique(np.concatenate(due), return_counts=True)
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
+                holders.append(p.holder[: len(active)][active])
+            found, first, counts = np.unique(np.concatenate(due), return_index=True, return_counts=True)
+            holder = np.concatenate(holders)[first].astype(np.uint32).view(np.int32)
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts), pa.array(holder)], ["hash", "n", "holder"])
 
-    return docs.select("lang", "text").mapInArrow(count, "hash long, n long")
+    return docs.select("lang", "text").mapInArrow(count, "hash long, n long, holder int")
 
 
-def frequent_bitmap(counts: DataFrame, least: int) -> np.ndarray:
-    """The bitmap of all hashes counted ``least`` times so far; no more than it holds ever reaches the driver."""
+def bitmap_of(hashes: DataFrame) -> np.ndarray:
+    """The bitmap with the places of all given hashes (in a column hash); no more than it holds ever reaches the driver."""
     words = (
-        counts.where(F.col("n") >= least).select(F.shiftrightunsigned("hash", 64 - PLACES).alias("place"))
+        hashes.select(F.shiftrightunsigned("hash", 64 - PLACES).alias("place"))
         .groupBy(F.shiftright("place", 6).alias("index")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
         .toArrow()
     )
@@ -143,44 +148,55 @@ def frequent_bitmap(counts: DataFrame, least: int) -> np.ndarray:
     return bitmap
 
 
-def count_phrases(docs: DataFrame, least: int, shards: int = SHARDS) -> tuple[DataFrame, Broadcast]:
-    """Exact counts (hash, n) of all words and phrases that occur ``least`` times, and their bitmap."""
+def count_phrases(docs: DataFrame, least: int, shards: int = SHARDS) -> DataFrame:
+    """Exact counts of all words and phrases that occur ``least`` times, each with a text that has it: hash, n, holder."""
     spark = docs.sparkSession
     path = fresh_path(spark, "phrase-shards")
     docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))).write.partitionBy("shard").parquet(path)
     dealt = spark.read.schema("lang string, text string, shard int").parquet(path)
-    counts = spark.createDataFrame([], "hash long, n long, since int")
-    known = [_share(spark, frequent_bitmap(counts, least))]
+    counts = spark.createDataFrame([], "hash long, n long, holder int, since int")
+    known = [_share(spark, bitmap_of(counts))]
     while len(known) <= shards or known[-1].value != known[-1 - shards].value:
         t = len(known) - 1
         found = scan(dealt.where(F.col("shard") == t % shards), known[t], known[t - shards] if t >= shards else None)
         # A phrase first found a cycle ago has been counted everywhere: it is frequent by now or never.
         counts = stored(
-            counts.unionByName(found.withColumn("since", F.lit(t))).groupBy("hash").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+            counts.unionByName(found.withColumn("since", F.lit(t))).groupBy("hash")
+            .agg(F.sum("n").alias("n"), F.min("holder").alias("holder"), F.min("since").alias("since"))
             .where((F.col("n") >= least) | (F.col("since") > t + 1 - shards)), "phrase-counts")
-        known.append(_share(spark, frequent_bitmap(counts, least)))
+        known.append(_share(spark, bitmap_of(counts.where(F.col("n") >= least))))
         if t >= shards:
             known[t - shards].unpersist()
-    return counts.where(F.col("n") >= least).select("hash", "n"), known[-1]
+    return counts.where(F.col("n") >= least).select("hash", "n", "holder")
 
 
-def spell_phrases(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Language and words of every phrase of two or more words whose hash is marked, once for each task."""
+def _held(hashes: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """Hash of a phrase in one certain text."""
+    return (hashes ^ holders) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def spell_phrases(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Language and words of every counted phrase of two or more words, read from the text that ``counts`` names."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            held = _held(b["hash"].to_numpy().view(np.uint64), b["holder"].to_numpy().view(np.uint32).astype(np.uint64))
+            yield pa.record_batch([pa.array(held.view(np.int64))], ["hash"])
+
+    wanted = _share(docs.sparkSession, bitmap_of(counts.select("hash", "holder").mapInArrow(pairs, "hash long")))
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap, seen = _shared(frequent), np.empty(0, np.uint64)
+        bitmap = _shared(wanted)
         for langs, texts in _texts_at_once(batches):
             p = _Phrases(langs, texts)
             for n in range(2, LONGEST + 1):
-                marked = np.flatnonzero(p.whole[n] & _marked(bitmap, p.hashes[n]))
-                found, first = np.unique(p.hashes[n][marked], return_index=True)
-                new = ~np.isin(found, seen, assume_unique=True)
-                seen = np.union1d(seen, found[new])
-                at = marked[first[new]]
-                yield pa.record_batch([pa.array(found[new].view(np.int64)), pa.array([langs[i] for i in p.text[at]], pa.string()),
+                here = np.flatnonzero(p.whole[n] & _marked(bitmap, _held(p.hashes[n], p.holder[: len(p.whole[n])])))
+                found, first = np.unique(p.hashes[n][here], return_index=True)
+                at = here[first]
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array([langs[i] for i in p.text[at]], pa.string()),
                                        pa.array([p.spelt(n, i) for i in at], pa.string())], ["hash", "lang", "phrase"])
 
-    return (docs.select("lang", "text").mapInArrow(spell, "hash long, lang string, phrase string")
-            .groupBy("hash").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase")))
+    spelt = docs.select("lang", "text").mapInArrow(spell, "hash long, lang string, phrase string")
+    return spelt.groupBy("hash").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
 
 
 def language_sizes(names: DataFrame, counts: DataFrame) -> DataFrame:
@@ -224,9 +240,9 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
     Returns lang, rank, phrase, a, l, r, n (all words of the language) and score.
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), text_or_empty().alias("text"))
-    counts, bitmap = count_phrases(docs, least, shards)
-    phrases = stored(spell_phrases(docs, bitmap).join(counts.withColumnRenamed("n", "a"), "hash"), "phrases")
-    parts = stored(phrase_parts(phrases).join(counts.withColumnRenamed("hash", "part"), "part"), "phrase-parts")
+    counts = count_phrases(docs, least, shards)
+    phrases = stored(spell_phrases(docs, counts).join(counts.select("hash", F.col("n").alias("a")), "hash"), "phrases")
+    parts = stored(phrase_parts(phrases).join(counts.select(F.col("hash").alias("part"), "n"), "part"), "phrase-parts")
 
     within = parts.where("size > 1").groupBy(F.col("part").alias("hash")).agg(F.max("a").alias("longer"))
     scores = (
