@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from proxigrid.llm.bitmaps import bitmap_of, marked, share, shared
 from proxigrid.llm.tables import stored, text_or_empty
 from proxigrid.llm.words import BYTES_AT_ONCE, mix, run_hashes
 from proxigrid.session import fresh_path
@@ -29,8 +30,6 @@ from proxigrid.session import fresh_path
 LONGEST = 4
 #: Shards of one cycle. More shards let longer phrases start earlier but take more jobs.
 SHARDS = 2
-#: Places of the bitmap, as a power of two: 27 takes 16 MB. It should exceed the number of frequent phrases.
-PLACES = 27
 NO_LANGUAGE = "und"
 
 _ENDS_PIECE = np.zeros(256, np.int64)
@@ -78,7 +77,7 @@ class _Phrases:
 
     def active(self, n: int, bitmap: np.ndarray) -> np.ndarray:
         """Which phrases of n words have both phrases of n - 1 words in them marked."""
-        parts = _marked(bitmap, self.hashes[n - 1])
+        parts = marked(bitmap, self.hashes[n - 1])
         return self.whole[n] & parts[:-1] & parts[1:]
 
     def spelt(self, n: int, i: int) -> str:
@@ -92,25 +91,6 @@ def language_hashes(langs: list[str]) -> np.ndarray:
     return np.array([known[lang] for lang in langs], np.uint64)
 
 
-def _place(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index and bit of each hash in the bitmap."""
-    at = hashes >> np.uint64(64 - PLACES)
-    return (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
-
-
-def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    index, bit = _place(hashes)
-    return (bitmap[index] >> bit) & np.uint64(1) > 0
-
-
-def _share(spark: SparkSession, bitmap: np.ndarray) -> Broadcast:
-    return spark.sparkContext.broadcast(zlib.compress(bitmap.tobytes(), 1))
-
-
-def _shared(bitmap: Broadcast) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(bitmap.value), np.uint64)
-
-
 def scan(docs: DataFrame, now: Broadcast, cycle_ago: Broadcast | None) -> DataFrame:
     """Count in one shard all phrases that are due: those active by the bitmap ``now``, but not yet a whole cycle ago.
 
@@ -118,13 +98,13 @@ def scan(docs: DataFrame, now: Broadcast, cycle_ago: Broadcast | None) -> DataFr
     Returns hash, n and holder, the checksum of a text that has the phrase.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked, done = _shared(now), _shared(cycle_ago) if cycle_ago else None
+        active_now, done = shared(now), shared(cycle_ago) if cycle_ago else None
         for langs, texts in _texts_at_once(batches):
             p = _Phrases(langs, texts)
             due = p.hashes[:2] if done is None else []
             holders = [p.holder] * len(due)
             for n in range(2, LONGEST + 1):
-                active = p.active(n, marked)
+                active = p.active(n, active_now)
                 if done is not None:
                     active &= ~p.active(n, done)
                 due.append(p.hashes[n][active])
@@ -136,18 +116,6 @@ def scan(docs: DataFrame, now: Broadcast, cycle_ago: Broadcast | None) -> DataFr
     return docs.select("lang", "text").mapInArrow(count, "hash long, n long, holder int")
 
 
-def bitmap_of(hashes: DataFrame) -> np.ndarray:
-    """The bitmap with the places of all given hashes (in a column hash); no more than it holds ever reaches the driver."""
-    words = (
-        hashes.select(F.shiftrightunsigned("hash", 64 - PLACES).alias("place"))
-        .groupBy(F.shiftright("place", 6).alias("index")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(1 << (PLACES - 6), np.uint64)
-    bitmap[words["index"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return bitmap
-
-
 def count_phrases(docs: DataFrame, least: int, shards: int = SHARDS) -> DataFrame:
     """Exact counts of all words and phrases that occur ``least`` times, each with a text that has it: hash, n, holder."""
     spark = docs.sparkSession
@@ -155,7 +123,7 @@ def count_phrases(docs: DataFrame, least: int, shards: int = SHARDS) -> DataFram
     docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))).write.partitionBy("shard").parquet(path)
     dealt = spark.read.schema("lang string, text string, shard int").parquet(path)
     counts = spark.createDataFrame([], "hash long, n long, holder int, since int")
-    known = [_share(spark, bitmap_of(counts))]
+    known = [share(spark, bitmap_of(counts))]
     while len(known) <= shards or known[-1].value != known[-1 - shards].value:
         t = len(known) - 1
         found = scan(dealt.where(F.col("shard") == t % shards), known[t], known[t - shards] if t >= shards else None)
@@ -164,7 +132,7 @@ def count_phrases(docs: DataFrame, least: int, shards: int = SHARDS) -> DataFram
             counts.unionByName(found.withColumn("since", F.lit(t))).groupBy("hash")
             .agg(F.sum("n").alias("n"), F.min("holder").alias("holder"), F.min("since").alias("since"))
             .where((F.col("n") >= least) | (F.col("since") > t + 1 - shards)), "phrase-counts")
-        known.append(_share(spark, bitmap_of(counts.where(F.col("n") >= least))))
+        known.append(share(spark, bitmap_of(counts.where(F.col("n") >= least))))
         if t >= shards:
             known[t - shards].unpersist()
     return counts.where(F.col("n") >= least).select("hash", "n", "holder")
@@ -182,14 +150,14 @@ def spell_phrases(docs: DataFrame, counts: DataFrame) -> DataFrame:
             held = _held(b["hash"].to_numpy().view(np.uint64), b["holder"].to_numpy().view(np.uint32).astype(np.uint64))
             yield pa.record_batch([pa.array(held.view(np.int64))], ["hash"])
 
-    wanted = _share(docs.sparkSession, bitmap_of(counts.select("hash", "holder").mapInArrow(pairs, "hash long")))
+    wanted = share(docs.sparkSession, bitmap_of(counts.select("hash", "holder").mapInArrow(pairs, "hash long")))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = _shared(wanted)
+        bitmap = shared(wanted)
         for langs, texts in _texts_at_once(batches):
             p = _Phrases(langs, texts)
             for n in range(2, LONGEST + 1):
-                here = np.flatnonzero(p.whole[n] & _marked(bitmap, _held(p.hashes[n], p.holder[: len(p.whole[n])])))
+                here = np.flatnonzero(p.whole[n] & marked(bitmap, _held(p.hashes[n], p.holder[: len(p.whole[n])])))
                 found, first = np.unique(p.hashes[n][here], return_index=True)
                 at = here[first]
                 yield pa.record_batch([pa.array(found.view(np.int64)), pa.array([langs[i] for i in p.text[at]], pa.string()),

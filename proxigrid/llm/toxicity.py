@@ -1,9 +1,13 @@
 """Toxicity by two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Each model counts in how many different contexts a word stands in its class, which copies of one text cannot inflate,
-discounts these counts, and leaves the rest to backoff counts shared by both models and gathered over the whole
-corpus. Words too rare for the labels thus weigh alike in both. A text is as toxic as its worst few words in a row:
-the span whose length-normalised log-likelihoods under the two models differ most.
+The models know single words and pairs of neighbouring words. Each is as likely in a class as the number of different
+words that it follows there, which copies of one text cannot inflate. These counts are discounted, and what that frees is
+dealt out by backoff counts over the whole corpus that both models share, so expressions too rare for the labels weigh alike in
+both. A text is as toxic as its worst few words in a row, by the difference of their log-likelihoods under the two models,
+normalised by length.
+
+Only what stands in two contexts of toxic texts can speak for toxicity. Ordinary texts are counted for these words and
+pairs alone.
 """
 
 from __future__ import annotations
@@ -18,47 +22,62 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxigrid.llm.bitmaps import bitmap_of, marked, share, shared
 from proxigrid.llm.labels import fit_logistic, held_out, labelled_sample
 from proxigrid.llm.tables import stored
-from proxigrid.llm.words import word_hashes
+from proxigrid.llm.words import BYTES_AT_ONCE, mix, word_hashes
 
-#: Taken off every context count; a word seen in a single context is left to the shared counts.
+#: Taken off every context count; what is seen in a single context is left to the shorter or shared counts.
 DISCOUNT = 1
 #: Added to every shared count, so that a rare word's few labelled contexts prove little.
 SHARED_PRIOR = 50
-#: Words in a row that are compared at once. Longer spans catch toxic phrases of harmless words but blur single ones.
-SPAN = 1
+#: Words and pairs count only from this difference of log-likelihoods on.
+TELLING = 1.0
+#: The longest span of words that is compared.
+SPAN = 4
 #: Labelled documents of each class that the sample for the logistic curve is drawn from at most.
 SAMPLE_PER_CLASS = 10_000
 #: Labels sent to the texts at once; more labels take more passes over the documents.
 LABELS_AT_ONCE = 2_000_000
-#: With fewer labelled documents of a class than this, the logistic curve is fitted on the documents that also teach.
-FEW = 250
+
+
+def words_and_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of each word with the one before it (0 at a text's start), and where texts begin."""
+    words, begins = word_hashes(texts)
+    before = np.concatenate([words[:0], [np.uint64(0)] * min(len(words), 1), words[:-1]]).astype(np.uint64)
+    before[begins[:-1][np.diff(begins) > 0]] = 0
+    return words, pair_hash(before, words), begins
+
+
+def pair_hash(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0xD6E8FEB86659FD93) + words)
 
 
 class ToxicityModel:
-    """Log-likelihood ratio of each known word, the ratio of all others, and the logistic curve over spans."""
+    """How much each telling word or pair speaks for toxicity, and the logistic curve over the worst spans."""
 
-    def __init__(self, words: np.ndarray, ratios: np.ndarray, other: float):
-        order = np.argsort(words)
-        self.words, self.ratios, self.other = words[order], ratios[order].astype(np.float32), other
+    def __init__(self, items: np.ndarray, ratios: np.ndarray):
+        order = np.argsort(items)
+        self.items, self.ratios = items[order], ratios[order].astype(np.float32)
         self.slope, self.shift = 1.0, 0.0
 
+    def ratio(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.items):
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(self.items, hashes), len(self.items) - 1)
+        return np.where(self.items[at] == hashes, self.ratios[at], 0.0)
+
     def worst_spans(self, texts: list[str | None]) -> np.ndarray:
-        """The highest mean log-likelihood ratio of any ``SPAN`` words in a row; a text without words has 0."""
-        words, begins = word_hashes(texts)
-        found = np.zeros(len(texts))
+        """The highest sum of ratios over the root of the length, of any span of words; 0 for a text without telling ones."""
+        words, pairs, begins = words_and_pairs(texts)
+        found, sizes = np.zeros(len(texts)), np.diff(begins)
         if not len(words):
             return found
-        ratios = np.full(len(words), self.other)
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-            ratios = np.where(self.words[at] == words, self.ratios[at], ratios)
-        sums = np.concatenate([[0.0], np.cumsum(ratios)])
-        sizes = np.diff(begins)
-        ends = np.minimum(np.arange(len(words)) + SPAN, np.repeat(begins[1:], sizes))
-        spans = (sums[ends] - sums[:-1]) / SPAN
-        found[sizes > 0] = np.maximum.reduceat(spans, begins[:-1][sizes > 0])
+        sums = np.concatenate([[0.0], np.cumsum(np.maximum(self.ratio(words), self.ratio(pairs)))])
+        text_end = np.repeat(begins[1:], sizes)
+        at = np.arange(len(words))
+        best = np.max([(sums[np.minimum(at + n, text_end)] - sums[:-1]) / np.sqrt(n) for n in range(1, SPAN + 1)], axis=0)
+        found[sizes > 0] = np.maximum.reduceat(best, begins[:-1][sizes > 0])
         return found
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
@@ -73,81 +92,110 @@ def all_labelled(docs: DataFrame, labels: DataFrame, n: int) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def class_contexts(labelled: DataFrame) -> pd.DataFrame:
-    """In how many different contexts each word stands in texts of each label: word, ordinary, toxic.
+def _pieces(b: pa.RecordBatch, *columns: str) -> Iterator[tuple[list, ...]]:
+    """The columns of a batch, about a megabyte of texts at a time; the text comes first."""
+    texts, others, begin, size = b["text"].to_pylist(), [b[c].to_numpy() for c in columns], 0, 0
+    for i, text in enumerate(texts, 1):
+        size += len(text or "") + 1
+        if size >= BYTES_AT_ONCE or i == len(texts):
+            yield texts[begin:i], *(c[begin:i] for c in others)
+            begin, size = i, 0
+
+
+def contexts(labelled: DataFrame, wanted: Broadcast | None) -> DataFrame:
+    """In how many contexts each word and pair stands: item, is_pair, n for all texts, and n0 and n1 for either half of them.
 
-    A context is the word before. Words with one context in either class are left out, as the discount removes them.
+    ``wanted`` limits the items.
     """
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = shared(wanted) if wanted else None
         for b in batches:
-            words, begins = word_hashes(b["text"].to_pylist())
-            before = np.concatenate([words[:1], words[:-1]])
-            before[begins[:-1][np.diff(begins) > 0]] = 0
-            label = np.repeat(b["label"].to_numpy(), np.diff(begins))
-            yield pa.record_batch([pa.array(label), pa.array(words.view(np.int64)), pa.array(before.view(np.int64))],
-                                  ["label", "word", "before"])
-
+            for texts, half in _pieces(b, "half"):
+                words, pairs, begins = words_and_pairs(texts)
+                half = np.repeat(half, np.diff(begins)).astype(np.uint64)
+                before = np.concatenate([words[:1], words[:-1]])
+                earlier = np.concatenate([pairs[:1], pairs[:-1]])
+                starts = begins[:-1][np.diff(begins) > 0]
+                before[starts] = earlier[starts] = 0
+                inner = before != 0
+                item = np.concatenate([words, pairs[inner]])
+                context = np.concatenate([before, earlier[inner]]) >> np.uint64(33)
+                is_pair = np.repeat([False, True], [len(words), inner.sum()])
+                low = context * np.uint64(2) + np.concatenate([half, half[inner]])
+                if bitmap is not None:
+                    keep = marked(bitmap, item)
+                    item, low, is_pair = item[keep], low[keep], is_pair[keep]
+                order = np.lexsort((low, item))
+                item, low, is_pair = item[order], low[order], is_pair[order]
+                new = (np.diff(item, prepend=~item[:1]) != 0) | (np.diff(low, prepend=~low[:1]) != 0)
+                item, low, is_pair = item[new], low[new], is_pair[new]
+                columns = item.view(np.int64), is_pair, (low >> np.uint64(1)).astype(np.int32), (low & np.uint64(1)).astype(np.int8) + np.int8(1)
+                yield pa.record_batch([pa.array(c) for c in columns], ["item", "is_pair", "context", "half"])
+
+    halves = F.pmod(F.xxhash64(F.lit("half"), "text"), F.lit(2)).cast("int").alias("half")
     return (
-        labelled.select("label", "text").mapInArrow(pairs, "label int, word long, before long").distinct()
-        .groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
-        .where(F.greatest("ordinary", "toxic") > DISCOUNT).toArrow().to_pandas()
+        labelled.select("text", halves).mapInArrow(find, "item long, is_pair boolean, context int, half byte")
+        .groupBy("item", "is_pair", "context").agg(F.bit_or("half").alias("half"))
+        .groupBy("item", "is_pair").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("half") != 2).alias("n0"), F.count_if(F.col("half") != 1).alias("n1"))
     )
 
 
-def corpus_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
-    """How often each of ``words`` (sorted hashes) occurs in all documents, and how many words these have in all."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-
+def corpus_counts(docs: DataFrame, wanted: Broadcast) -> DataFrame:
+    """How often each wanted word and pair occurs in all documents: item and total."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        total = np.zeros(len(known) + 1, np.int64)  # the last place is for all other words
+        bitmap = shared(wanted)
         for b in batches:
-            found, _ = word_hashes(b["text"].to_pylist())
-            at = np.searchsorted(known, found)
-            at[known[np.minimum(at, len(known) - 1)] != found] = len(known)
-            total += np.bincount(at, minlength=len(total))
-        there = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(there), pa.array(total[there])], ["place", "n"])
+            for (texts,) in _pieces(b):
+                items = np.concatenate(words_and_pairs(texts)[:2])
+                found, n = np.unique(items[marked(bitmap, items)], return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["item", "total"])
+
+    return docs.select("text").mapInArrow(count, "item long, total long").groupBy("item").agg(F.sum("total").alias("total"))
+
+
+def telling_items(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Differences of log-likelihoods by models of all labelled texts (all) and of either half (first, second): item and these."""
+    toxic = stored(contexts(labelled.where("label = 1"), None).where(F.col("n") > DISCOUNT), "toxic-contexts")
+    wanted = share(docs.sparkSession, bitmap_of(toxic.select(F.col("item").alias("hash"))))
+    ordinary = contexts(labelled.where("label = 0"), wanted).drop("is_pair").withColumnsRenamed({"n": "o", "n0": "o0", "n1": "o1"})
+    counts = stored(
+        toxic.withColumnsRenamed({"n": "t", "n0": "t0", "n1": "t1"}).join(ordinary, "item", "left")
+        .join(corpus_counts(docs, wanted), "item", "left").na.fill(0, ["o", "o0", "o1", "total"]), "context-counts")
+    columns = [c + half for c in "to" for half in ("", "0", "1")]
+    sums = counts.groupBy("is_pair").agg(
+        F.sum("total").alias("all"), F.count(F.lit(1)).alias("items"), *[F.greatest(F.sum(c), F.lit(1)).alias("all_" + c) for c in columns],
+        *[F.greatest(F.count_if(F.col(c) > 0), F.lit(1)).alias("kinds_" + c) for c in columns])
+    base = (F.col("total") + SHARED_PRIOR) / (F.col("all") + SHARED_PRIOR * F.col("items"))
+
+    def log_likelihood(c: str) -> Column:
+        return F.log((F.greatest(F.col(c) - DISCOUNT, F.lit(0)) + DISCOUNT * F.col("kinds_" + c) * base) / F.col("all_" + c))
 
-    rows = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    counts = np.zeros(len(words) + 1, np.int64)
-    counts[rows["place"]] = rows["n"]
-    return counts[:-1], int(counts.sum())
+    ratios = counts.join(F.broadcast(sums), "is_pair").select("item", *[
+        (log_likelihood("t" + half) - log_likelihood("o" + half)).alias(name) for half, name in (("", "all"), ("0", "first"), ("1", "second"))])
+    return ratios.where(F.greatest("all", "first", "second") >= TELLING)
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn_from: Column) -> ToxicityModel:
     """Models from all labelled documents for which ``learn_from`` (over doc_id) holds, and shared counts of all texts.
 
-    A fifth of a bounded sample of them does not teach words but serves to fit the logistic curve. Without
-    labelled documents of both classes in ``docs`` every text gets the label there is, or 0.
+    The logistic curve is fitted on a bounded sample of them. Each half of the texts is scored for it by models of the other
+    half. Without labelled documents of both classes in ``docs`` every text gets the label there is, or 0.
     """
     present = stored(labels.where(learn_from).join(docs.select("doc_id"), "doc_id", "left_semi"), "present-labels")
     sample, ordinary, toxic = labelled_sample(docs, present, "toxic", F.lit(True), SAMPLE_PER_CLASS)
-    share = toxic / max(ordinary + toxic, 1)
-    if share in (0, 1):
-        model = ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
-        model.slope, model.shift = 0.0, 35.0 if share else -35.0
+    share_of_toxic = toxic / max(ordinary + toxic, 1)
+    if share_of_toxic in (0, 1):
+        model = ToxicityModel(np.empty(0, np.uint64), np.empty(0))
+        model.slope, model.shift = 0.0, 35.0 if share_of_toxic else -35.0
         return model
-    curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(5)) == 0
-    few = min(ordinary, toxic) < FEW
-    teaching = present if few else present.join(F.broadcast(sample.where(curve).select("doc_id").distinct()), "doc_id", "left_anti")
-    seen = class_contexts(all_labelled(docs, teaching, ordinary + toxic))
-    words = seen["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, contexts = words[order], seen[["ordinary", "toxic"]].to_numpy(float)[order]
-    log_p, left = [], []
-    if len(words):
-        counts, total = corpus_counts(docs, words)
-        base = (counts + SHARED_PRIOR) / (total + SHARED_PRIOR * len(words))
-        for c in contexts.T:
-            size = max(c.sum(), 1.0)
-            left.append(DISCOUNT * max(np.count_nonzero(c), 1) / size)
-            log_p.append(np.log(np.maximum(c - DISCOUNT, 0) / size + left[-1] * base))
-    model = (ToxicityModel(words, log_p[1] - log_p[0], float(np.log(left[1] / left[0])))
-             if log_p else ToxicityModel(words, np.empty(0), 0.0))
-    spans = (sample if few else sample.where(curve)).select("label", _over_texts(sample.sparkSession.sparkContext.broadcast(model), "worst_spans")("text")
-                                       .alias("span")).toPandas().sort_values(["span", "label"])
-    model.slope, model.shift = fit_logistic(spans["span"].to_numpy(), spans["label"].to_numpy(), share)
+    telling = telling_items(docs, all_labelled(docs, present, ordinary + toxic)).toArrow().to_pandas()
+    items = telling["item"].to_numpy(np.int64).view(np.uint64)
+    model, first, second = (ToxicityModel(items, telling[name].where(telling[name] >= TELLING, 0).to_numpy(float)) for name in ("all", "first", "second"))
+    context = docs.sparkSession.sparkContext
+    by_other_half = F.when(F.pmod(F.xxhash64(F.lit("half"), "text"), F.lit(2)) == 0, _over_texts(context.broadcast(second), "worst_spans")("text"))
+    spans = sample.select("label", by_other_half.otherwise(_over_texts(context.broadcast(first), "worst_spans")("text")).alias("span"))
+    spans = spans.toPandas().sort_values(["span", "label"])
+    model.slope, model.shift = fit_logistic(spans["span"].to_numpy(), spans["label"].to_numpy(), share_of_toxic)
     return model
 
 

@@ -209,7 +209,7 @@ def test_toxicity_learns_words_from_all_labelled_documents(spark, monkeypatch):
     rows = [(i, f"plain{i % 7} text{i} " + (f"bad{i % 40}" if i < 400 else "fine"), int(i < 400)) for i in range(800)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = train_toxicity_model(table.select("doc_id", "text"), table.select("doc_id", "toxic"), F.lit(True))
-    assert np.isin(word_hashes([f"bad{i}" for i in range(40)])[0], model.words).all()
+    assert np.isin(word_hashes([f"bad{i}" for i in range(40)])[0], model.items).all()
 
 
 def test_page_languages(spark, sf001):
