@@ -6,8 +6,8 @@ within eps shares a cell with an R copy. Two functions compute R's cells:
 
 * ``envelope_cell_range`` / ``replicate_to_cells`` evaluate the published formula
   ``floor((lon - x0 - eps) / c)`` exactly, for reports and cost figures;
-* ``join_cell_range`` / ``replicate_for_join`` widen the square by a margin above
-  the rounding error and subtract the origin last. Both steps are monotone in the
+* ``replicate_for_join`` widens the square by a margin above
+  the rounding error and subtracts the origin last. Both steps are monotone in the
   coordinate, so an S point within eps can never fall outside the range, even at
   a cell edge. The join uses these.
 """
@@ -60,9 +60,6 @@ class Grid:
         """The cell side as a double."""
         return float(self.cell_factor) * float(self.eps)
 
-    def with_eps(self, eps: float) -> "Grid":
-        return Grid(eps, self.cell_factor, self.x0, self.y0)
-
 
 def home_cell_x(grid: Grid, lon: Column | None = None) -> Column:
     lon = F.col("lon") if lon is None else lon
@@ -133,17 +130,6 @@ def max_join_copies(grid: Grid) -> int:
     return per_axis * per_axis
 
 
-def join_cell_range(points: DataFrame, grid: Grid) -> DataFrame:
-    """Like envelope_cell_range, widened so that no S point within eps can lie outside it."""
-    lo_x, hi_x = _safe_range(F.col("lon"), grid.x0, grid)
-    lo_y, hi_y = _safe_range(F.col("lat"), grid.y0, grid)
-    return points.select(
-        "*",
-        lo_x.alias("min_cell_x"), hi_x.alias("max_cell_x"),
-        lo_y.alias("min_cell_y"), hi_y.alias("max_cell_y"),
-    )
-
-
 def replicate_for_join(points: DataFrame, grid: Grid) -> DataFrame:
     """One copy of each point per cell of its widened envelope, for the exact join."""
     lo_x, hi_x = _safe_range(F.col("lon"), grid.x0, grid)

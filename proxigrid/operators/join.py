@@ -33,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxigrid.functions.points import is_usable, pair_distance, usable_points
+from proxigrid.functions.points import is_usable, pair_distance, prefix_side_columns, usable_points
 from proxigrid.operators.lookup import spread
 from proxigrid.operators.grid import Grid, assign_home_cell, max_join_copies, replicate_for_join, validate_parameters
 
@@ -44,13 +44,6 @@ DEFAULT_MAX_HOT_CELLS = 100_000
 _BUCKET_SEED = 42
 
 
-def _side(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select(
-        F.col("id").alias(f"{prefix}_id"), F.col("lon").alias(f"{prefix}_lon"),
-        F.col("lat").alias(f"{prefix}_lat"), *[c for c in df.columns if c not in ("id", "lon", "lat")],
-    )
-
-
 def _usable_with(df: DataFrame, extra: list[str]) -> DataFrame:
     if not extra:
         return usable_points(df)
@@ -65,8 +58,8 @@ def tag_join_sides(r: DataFrame, s: DataFrame, grid: Grid, r_extra: list[str] |
 
     Extra columns named in r_extra / s_extra ride along unchanged.
     """
-    r_cells = _side(replicate_for_join(_usable_with(r, r_extra or []), grid), "r")
-    s_cells = _side(assign_home_cell(_usable_with(s, s_extra or []), grid), "s")
+    r_cells = prefix_side_columns(replicate_for_join(_usable_with(r, r_extra or []), grid), "r", (*(r_extra or []), *CELL_KEYS))
+    s_cells = prefix_side_columns(assign_home_cell(_usable_with(s, s_extra or []), grid), "s", (*(s_extra or []), *CELL_KEYS))
     return r_cells, s_cells
 
 
@@ -75,16 +68,6 @@ def candidate_pairs(r_cells: DataFrame, s_cells: DataFrame, keys: list[str] | No
     return r_cells.join(s_cells, keys or CELL_KEYS, "inner")
 
 
-def with_distance(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn(
-        "distance", pair_distance(F.col("r_lon"), F.col("r_lat"), F.col("s_lon"), F.col("s_lat")))
-
-
-def filter_within_distance(pairs: DataFrame, eps: float) -> DataFrame:
-    """Keep candidate pairs with distance <= eps (inclusive)."""
-    return pairs.where(F.col("distance") <= F.lit(float(eps)))
-
-
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
     """One row per (r_id, s_id), keeping the smallest distance."""
     return pairs.groupBy("r_id", "s_id").agg(F.min("distance").alias("distance"))

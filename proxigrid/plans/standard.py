@@ -24,6 +24,7 @@ from proxigrid.plans import settings as st
 from proxigrid.sources import deliveries as dl
 from proxigrid.sources.points import scan_points_lines
 from proxigrid.operators.grid import Grid, assign_home_cell, envelope_cell_range, replicate_to_cells
+from proxigrid.operators.knn import nearest_neighbors
 from proxigrid.operators.join import distance_join as _distance_join
 from proxigrid.operators.join import keyed_join, distinct_pairs, matched_pairs
 from proxigrid.functions.points import is_usable, usable_points
@@ -335,6 +336,17 @@ def dense_points_job(spark: SparkSession, root: str) -> DataFrame:
                                  CELL_FACTOR, ORIGIN)
 
 
+def query_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both queries' answers at the end of each load day, kept in one table for each folder of tables."""
+    path = f"{work_dir(spark)}/query_history-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+    return jobs.query_history_job(point_lines(spark, root), path, EPS, K, CELL_FACTOR, ORIGIN)
+
+
+def knn_join(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest S ids of every R id, however far away."""
+    return nearest_neighbors(tracks(spark, root), landmarks(spark, root), 5)
+
+
 def cell_diagnostics_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.cell_diagnostics_job(tracks(spark, root), landmarks(spark, root), grid(),
                                      fresh_path(spark, "cell_diagnostics"))

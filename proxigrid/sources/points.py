@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-
-from proxigrid.functions.text import point_fields
 
-POINT_SCHEMA = StructType([
-    StructField("id", LongType()),
-    StructField("lon", DoubleType()),
-    StructField("lat", DoubleType()),
-])
+from proxigrid.functions.points import name_point_columns
+from proxigrid.functions.text import fields, parse_id, parse_number, point_fields, strip_one_cr
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,17 +16,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def scan_points_tsv_files(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+def scan_points_tsv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless tab-separated point files from any Hadoop path as id, lon, lat.
 
-    With the default explicit schema a missing or unparsable field reads as null
-    and no row is dropped; ``infer_schema`` reproduces a type-inferring read.
+    A missing or unparsable field reads as null, by the same rules as delivered lines, and no row is dropped.
     """
-    reader = spark.read.option("sep", "\t").option("header", "false").option("mode", "PERMISSIVE")
-    if infer_schema:
-        df = reader.option("inferSchema", "true").csv(path)
-        return df.toDF(*["id", "lon", "lat"][: len(df.columns)], *df.columns[3:])
-    return reader.schema(POINT_SCHEMA).csv(path)
+    _, id_, lon, lat = point_fields(F.col("value"))
+    return spark.read.text(path).where(F.length("value") > 0).select(id_.alias("id"), lon.alias("lon"), lat.alias("lat"))
+
+
+@dataclass(frozen=True)
+class PointFile:
+    """A headerless tab-separated text file (or folder, or pattern) of points, with its columns as the user names them."""
+
+    path: str
+    columns: tuple[str, ...]
+    id: str
+    lon: str
+    lat: str
+
+
+def read_point_file(spark: SparkSession, file: PointFile) -> DataFrame:
+    """The points of a file as id, lon, lat; what does not parse as a 64-bit id or a number is null."""
+    parts = fields(strip_one_cr(F.col("value")))
+    part = {name: F.get(parts, i) for i, name in enumerate(file.columns)}
+    return name_point_columns(
+        spark.read.text(file.path).select(parse_id(part[file.id]).alias("id"), parse_number(part[file.lon]).alias("x"),
+                                          parse_number(part[file.lat]).alias("y")), "id", "x", "y")
 
 
 def scan_points_lines(lines: DataFrame) -> DataFrame:
@@ -47,9 +59,3 @@ def scan_points_lines(lines: DataFrame) -> DataFrame:
         id_.alias("id"), lon.alias("lon"), lat.alias("lat"),
     )
 
-
-LINE_SCHEMA = StructType([
-    StructField("file_name", StringType()),
-    StructField("line_no", LongType()),
-    StructField("line", StringType()),
-])
