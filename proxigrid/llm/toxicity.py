@@ -3,11 +3,11 @@
 The models know single words and pairs of neighbouring words. Each is as likely in a class as the number of different
 words that it follows there, which copies of one text cannot inflate. These counts are discounted, and what that frees is
 dealt out by backoff counts over the whole corpus that both models share, so expressions too rare for the labels weigh alike in
-both. A text is as toxic as its worst few words in a row, by the difference of their log-likelihoods under the two models,
-normalised by length.
+both. A text is as toxic as its worst word or pair, by the difference of its log-likelihoods under the two models. Means over
+longer spans let long texts drown their few toxic words.
 
-Only what stands in two contexts of toxic texts can speak for toxicity. Ordinary texts are counted for these words and
-pairs alone.
+Only what stands in two contexts of toxic texts and is more common there than elsewhere can speak for toxicity. Contexts in
+ordinary texts are counted for these words and pairs alone.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ from proxigrid.llm.words import BYTES_AT_ONCE, mix, word_hashes
 DISCOUNT = 1
 #: Added to every shared count, so that a rare word's few labelled contexts prove little.
 SHARED_PRIOR = 50
+#: How much more common than in the corpus a word or pair has to be in toxic texts for its contexts to be compared.
+LIFT = 1.5
 #: Words and pairs count only from this difference of log-likelihoods on.
 TELLING = 1.0
-#: The longest span of words that is compared.
-SPAN = 4
 #: Labelled documents of each class that the sample for the logistic curve is drawn from at most.
 SAMPLE_PER_CLASS = 10_000
 #: Labels sent to the texts at once; more labels take more passes over the documents.
@@ -54,7 +54,7 @@ def pair_hash(before: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel:
-    """How much each telling word or pair speaks for toxicity, and the logistic curve over the worst spans."""
+    """How much each telling word or pair speaks for toxicity, and the logistic curve over the worst of each text."""
 
     def __init__(self, items: np.ndarray, ratios: np.ndarray):
         order = np.argsort(items)
@@ -67,21 +67,21 @@ class ToxicityModel:
         at = np.minimum(np.searchsorted(self.items, hashes), len(self.items) - 1)
         return np.where(self.items[at] == hashes, self.ratios[at], 0.0)
 
-    def worst_spans(self, texts: list[str | None]) -> np.ndarray:
-        """The highest sum of ratios over the root of the length, of any span of words; 0 for a text without telling ones."""
+    def worst(self, texts: list[str | None]) -> np.ndarray:
+        """The highest ratio of any word or pair; 0 for a text without telling ones."""
+        return np.concatenate([np.empty(0), *(self._worst(some) for some, in _pieces(texts))])
+
+    def _worst(self, texts: list[str | None]) -> np.ndarray:
         words, pairs, begins = words_and_pairs(texts)
         found, sizes = np.zeros(len(texts)), np.diff(begins)
         if not len(words):
             return found
-        sums = np.concatenate([[0.0], np.cumsum(np.maximum(self.ratio(words), self.ratio(pairs)))])
-        text_end = np.repeat(begins[1:], sizes)
-        at = np.arange(len(words))
-        best = np.max([(sums[np.minimum(at + n, text_end)] - sums[:-1]) / np.sqrt(n) for n in range(1, SPAN + 1)], axis=0)
-        found[sizes > 0] = np.maximum.reduceat(best, begins[:-1][sizes > 0])
+        ratios = np.maximum(self.ratio(words), self.ratio(pairs))
+        found[sizes > 0] = np.maximum.reduceat(ratios, begins[:-1][sizes > 0])
         return found
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_spans(texts) + self.shift, -35, 35)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst(texts) + self.shift, -35, 35)))
 
 
 def all_labelled(docs: DataFrame, labels: DataFrame, n: int) -> DataFrame:
@@ -92,9 +92,9 @@ def all_labelled(docs: DataFrame, labels: DataFrame, n: int) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _pieces(b: pa.RecordBatch, *columns: str) -> Iterator[tuple[list, ...]]:
-    """The columns of a batch, about a megabyte of texts at a time; the text comes first."""
-    texts, others, begin, size = b["text"].to_pylist(), [b[c].to_numpy() for c in columns], 0, 0
+def _pieces(texts: list[str | None], *others: np.ndarray) -> Iterator[tuple]:
+    """Texts and what belongs to them, about a megabyte at a time."""
+    begin = size = 0
     for i, text in enumerate(texts, 1):
         size += len(text or "") + 1
         if size >= BYTES_AT_ONCE or i == len(texts):
@@ -110,7 +110,7 @@ def contexts(labelled: DataFrame, wanted: Broadcast | None) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared(wanted) if wanted else None
         for b in batches:
-            for texts, half in _pieces(b, "half"):
+            for texts, half in _pieces(b["text"].to_pylist(), b["half"].to_numpy()):
                 words, pairs, begins = words_and_pairs(texts)
                 half = np.repeat(half, np.diff(begins)).astype(np.uint64)
                 before = np.concatenate([words[:1], words[:-1]])
@@ -141,13 +141,15 @@ def contexts(labelled: DataFrame, wanted: Broadcast | None) -> DataFrame:
 
 
 def corpus_counts(docs: DataFrame, wanted: Broadcast) -> DataFrame:
-    """How often each wanted word and pair occurs in all documents: item and total."""
+    """How often each wanted word and pair occurs in all documents: item and total. Item 0 counts all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared(wanted)
         for b in batches:
-            for (texts,) in _pieces(b):
-                items = np.concatenate(words_and_pairs(texts)[:2])
+            for (texts,) in _pieces(b["text"].to_pylist()):
+                words, pairs, _ = words_and_pairs(texts)
+                items = np.concatenate([words, pairs])
                 found, n = np.unique(items[marked(bitmap, items)], return_counts=True)
+                found, n = np.append(found, np.uint64(0)), np.append(n, len(words))
                 yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["item", "total"])
 
     return docs.select("text").mapInArrow(count, "item long, total long").groupBy("item").agg(F.sum("total").alias("total"))
@@ -157,21 +159,24 @@ def telling_items(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Differences of log-likelihoods by models of all labelled texts (all) and of either half (first, second): item and these."""
     toxic = stored(contexts(labelled.where("label = 1"), None).where(F.col("n") > DISCOUNT), "toxic-contexts")
     wanted = share(docs.sparkSession, bitmap_of(toxic.select(F.col("item").alias("hash"))))
-    ordinary = contexts(labelled.where("label = 0"), wanted).drop("is_pair").withColumnsRenamed({"n": "o", "n0": "o0", "n1": "o1"})
-    counts = stored(
-        toxic.withColumnsRenamed({"n": "t", "n0": "t0", "n1": "t1"}).join(ordinary, "item", "left")
-        .join(corpus_counts(docs, wanted), "item", "left").na.fill(0, ["o", "o0", "o1", "total"]), "context-counts")
-    columns = [c + half for c in "to" for half in ("", "0", "1")]
-    sums = counts.groupBy("is_pair").agg(
-        F.sum("total").alias("all"), F.count(F.lit(1)).alias("items"), *[F.greatest(F.sum(c), F.lit(1)).alias("all_" + c) for c in columns],
-        *[F.greatest(F.count_if(F.col(c) > 0), F.lit(1)).alias("kinds_" + c) for c in columns])
-    base = (F.col("total") + SHARED_PRIOR) / (F.col("all") + SHARED_PRIOR * F.col("items"))
-
-    def log_likelihood(c: str) -> Column:
-        return F.log((F.greatest(F.col(c) - DISCOUNT, F.lit(0)) + DISCOUNT * F.col("kinds_" + c) * base) / F.col("all_" + c))
-
-    ratios = counts.join(F.broadcast(sums), "is_pair").select("item", *[
-        (log_likelihood("t" + half) - log_likelihood("o" + half)).alias(name) for half, name in (("", "all"), ("0", "first"), ("1", "second"))])
+    uses = stored(corpus_counts(labelled.where("label = 1"), wanted), "toxic-uses")
+    totals = stored(corpus_counts(docs, wanted), "word-totals")
+    all_uses, everything = (max(counts.where("item = 0").agg(F.sum("total")).first()[0] or 0, 1) for counts in (uses, totals))
+    items = max(toxic.where("not is_pair").count(), 1)
+    telling = toxic.join(uses.withColumnRenamed("total", "uses"), "item").join(totals, "item").where(F.col("uses") / all_uses > LIFT * F.col("total") / everything)
+
+    rare = share(docs.sparkSession, bitmap_of(telling.select(F.col("item").alias("hash"))))
+    ordinary = contexts(labelled.where("label = 0"), rare).select("item", *[F.col("n" + half).alias("o" + half) for half in ("", "0", "1")])
+    counts = telling.join(ordinary, "item", "left").na.fill(0, ["o", "o0", "o1"])
+    # what the discount frees, dealt out by the shared counts
+    freed = DISCOUNT * items * (F.col("total") + SHARED_PRIOR) / (everything + SHARED_PRIOR * items)
+
+    def log_likelihood(contexts: str, words: float) -> Column:
+        return F.log((F.greatest(F.col(contexts) - DISCOUNT, F.lit(0)) + freed) / (words + items))
+
+    ratios = counts.select("item", *[
+        (log_likelihood("n" + half, all_uses / parts) - log_likelihood("o" + half, (everything - all_uses) / parts)).alias(name)
+        for half, name, parts in (("", "all", 1), ("0", "first", 2), ("1", "second", 2))])
     return ratios.where(F.greatest("all", "first", "second") >= TELLING)
 
 
@@ -192,10 +197,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn_from: Column)
     items = telling["item"].to_numpy(np.int64).view(np.uint64)
     model, first, second = (ToxicityModel(items, telling[name].where(telling[name] >= TELLING, 0).to_numpy(float)) for name in ("all", "first", "second"))
     context = docs.sparkSession.sparkContext
-    by_other_half = F.when(F.pmod(F.xxhash64(F.lit("half"), "text"), F.lit(2)) == 0, _over_texts(context.broadcast(second), "worst_spans")("text"))
-    spans = sample.select("label", by_other_half.otherwise(_over_texts(context.broadcast(first), "worst_spans")("text")).alias("span"))
-    spans = spans.toPandas().sort_values(["span", "label"])
-    model.slope, model.shift = fit_logistic(spans["span"].to_numpy(), spans["label"].to_numpy(), share_of_toxic)
+    by_other_half = F.when(F.pmod(F.xxhash64(F.lit("half"), "text"), F.lit(2)) == 0, _over_texts(context.broadcast(second), "worst")("text"))
+    found = sample.select("label", by_other_half.otherwise(_over_texts(context.broadcast(first), "worst")("text")).alias("worst"))
+    found = found.toPandas().sort_values(["worst", "label"])
+    model.slope, model.shift = fit_logistic(found["worst"].to_numpy(), found["label"].to_numpy(), share_of_toxic)
     return model
 
 
