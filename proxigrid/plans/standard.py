@@ -26,7 +26,7 @@ from proxigrid.sources.points import scan_points_lines
 from proxigrid.operators.grid import Grid, assign_home_cell, envelope_cell_range, replicate_to_cells
 from proxigrid.operators.knn import nearest_neighbors
 from proxigrid.operators.join import distance_join as _distance_join
-from proxigrid.operators.join import keyed_join, distinct_pairs, matched_pairs
+from proxigrid.operators.join import keyed_join, matched_pairs
 from proxigrid.functions.points import is_usable, usable_points
 from proxigrid.session import fresh_path, work_dir
 from proxigrid.sources.points import read_table
