@@ -101,17 +101,6 @@ def multi_radius_counts(pairs: DataFrame, radii: Sequence[float], names: Sequenc
     return pairs.groupBy("r_id").agg(*aggs)
 
 
-def pair_counts_by_radius(pairs: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """Pair count at each radius, from one join at the largest; rows (eps, pair_count)."""
-    radii = sorted({float(e) for e in radii})
-    aggs = [F.count(F.when(F.col("distance") <= F.lit(e), 1)).alias(f"c{i}") for i, e in enumerate(radii)]
-    wide = pairs.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(e).alias("eps"), F.col(f"c{i}").cast("long").alias("pair_count"))
-        for i, e in enumerate(radii)]))
-    return wide.select(stacked.alias("row")).select("row.eps", "row.pair_count")
-
-
 def pair_distance_histogram(pairs: DataFrame, eps: float, bands: int = 10) -> DataFrame:
     """Distinct pairs per band of width eps / bands; the top band is closed at eps."""
     width = float(eps) / bands
