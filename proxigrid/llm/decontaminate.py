@@ -27,6 +27,44 @@ BLOCK_WORDS = 4_000_000
 HIT_SCHEMA = "doc_id long, item_id long, doc_word int, item_word int, words int, equal int"
 
 
+class Windows:
+    """Hashed windows of benchmark items under one mask, by hash and by how far back the item has the same hash."""
+
+    def __init__(self, hashes: np.ndarray, places: np.ndarray, item: np.ndarray):
+        self.known, which = np.unique(hashes, return_inverse=True)
+        keys = (which.astype(np.int64) << 32) + _steps_back(hashes, places, item[places])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.places = keys[order], places[order]
+
+    def matches(self, hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Positions in ``hashes`` and places in items with the same hash, one pair at least for each way to line them up.
+
+        Where a text and an item both had the hash the same number of words before, that earlier pair lines them up alike,
+        so this one is left out. Long runs of repeated words then give one pair per position instead of one per item word.
+        """
+        if not len(self.known):
+            return np.empty((2, 0), np.int64)
+        which = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        hit = np.flatnonzero(self.known[which] == hashes)
+        first = which[hit].astype(np.int64) << 32
+        back = _steps_back(hashes[hit], hit, doc[hit])
+        same = first + np.where(back > 0, back, (1 << 32) - 1)
+        low, high = np.searchsorted(self.keys, first), np.searchsorted(self.keys, first + (1 << 32))
+        skip, resume = np.searchsorted(self.keys, same), np.searchsorted(self.keys, same, "right")
+        begins, counts = np.concatenate([low, resume]), np.concatenate([skip - low, high - resume])
+        step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.stack([np.repeat(np.concatenate([hit, hit]), counts), self.places[np.repeat(begins, counts) + step]])
+
+
+def _steps_back(hashes: np.ndarray, places: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How many words before each place the same text had the same hash last; 0 where it did not."""
+    order = np.lexsort((places, hashes, text))
+    again = (np.diff(text[order]) == 0) & (hashes[order][1:] == hashes[order][:-1])
+    back = np.zeros(len(places), np.int64)
+    back[order[1:]] = np.where(again, np.diff(places[order]), 0)
+    return back
+
+
 class Benchmark:
     """Word hashes of some benchmark items, and where each masked window stands in them."""
 
@@ -39,22 +77,19 @@ class Benchmark:
             hashes = masked(self.words, mask)
             at = np.arange(len(hashes))
             inside = at + len(mask) <= self.begins[1:][self.item[: len(at)]]
-            order = np.argsort(hashes[inside], kind="stable")
-            self.seeds.append((mask, hashes[inside][order], at[inside][order]))
+            self.seeds.append((mask, Windows(hashes[inside], at[inside], self.item)))
         # items under MIN_WORDS are looked up whole
         sizes = np.diff(self.begins)
         for n in np.unique(sizes[(sizes > 3) & (sizes < MIN_WORDS)]).tolist():
             starts = self.begins[:-1][sizes == n]
             for mask in whole_masks(n):
-                hashes = masked(self.words, mask)[starts]
-                order = np.argsort(hashes, kind="stable")
-                self.seeds.append((mask, hashes[order], starts[order]))
+                self.seeds.append((mask, Windows(masked(self.words, mask)[starts], starts, self.item)))
 
     def overlaps(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int, int]]:
         """The longest overlap of each text with each item: text, item, first word in both, words, equal words."""
         words, begins = word_hashes(texts)
         doc = np.repeat(np.arange(len(texts)), np.diff(begins))
-        at, to = np.concatenate([_matches(masked(words, mask), *seeds) for mask, *seeds in self.seeds], axis=1)
+        at, to = np.concatenate([windows.matches(masked(words, mask), doc) for mask, windows in self.seeds], axis=1)
         # hits of one document on one diagonal of one item belong together
         _, once = np.unique(np.stack([doc[at], self.item[to], at - to]), axis=1, return_index=True)
         best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
@@ -62,6 +97,8 @@ class Benchmark:
             d, item = int(doc[i]), int(self.item[j])
             back = min(i - begins[d], j - self.begins[item])
             size = back + min(begins[d + 1] - i, self.begins[item + 1] - j)
+            if (d, item) in best and size < best[d, item][0]:
+                continue
             i, j = i - back, j - back
             equal = words[i : i + size] == self.words[j : j + size]
             a, z = longest_passage(equal, min(MIN_WORDS, int(self.begins[item + 1] - self.begins[item])))
@@ -82,17 +119,6 @@ def masked(words: np.ndarray, mask: str) -> np.ndarray:
     return total
 
 
-def _matches(hashes: np.ndarray, known: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """All pairs of a position in ``hashes`` and a place whose sorted hash in ``known`` is the same."""
-    if not len(known):
-        return np.empty((2, 0), np.int64)
-    low = np.searchsorted(known, hashes)
-    hit = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == hashes)
-    count = np.searchsorted(known, hashes[hit], "right") - low[hit]
-    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    return np.stack([np.repeat(hit, count), places[np.repeat(low[hit], count) + step]])
-
-
 def whole_masks(n: int) -> list[str]:
     """Masks as long as an item of ``n`` words, one of which fits wherever the words lie that may be replaced in it."""
     spared = n - int(np.ceil(MIN_EQUAL * n))

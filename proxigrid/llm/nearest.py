@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from proxigrid.llm.tables import stored
+
 #: Bytes of query vectors sent to the executors at once; more queries take more passes over the vectors.
 QUERY_BLOCK_BYTES = 32 << 20
 TILE = 1024
@@ -109,15 +111,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     Both tables have vec_id (long) and embedding (array of numbers); other columns play no part. A query meets every
     vector of its own length but those with its own id. Vectors that are null, empty, zero, or hold null or
     non-finite components take no part, nor do rows without an id. An id that repeats among the vectors counts once,
-    at its nearest; among the queries, its smallest vector stands for it. Empty tables give an empty result.
+    at its nearest; among the queries, its smallest usable vector stands for it. Empty tables give an empty result.
 
     Queries go to the executors in blocks of bounded size, each against all vectors, which are read in place and
-    never shuffled; each task returns its k best for every query.
+    never shuffled; each task returns its k best for every query. A block's results are written and its queries freed
+    before the next one is sent.
 
     Returns query_id, rank (from 1), vec_id and score (the distance).
     """
     spark = vectors.sparkSession
-    queries = queries.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    whole = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    queries = queries.where(F.col("vec_id").isNotNull() & whole & F.exists("embedding", lambda x: x != 0)).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n, widest = queries.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     blocks = max(1, -(-n * max(widest or 1, 1) * 8 // QUERY_BLOCK_BYTES))
     parts = []
@@ -125,7 +129,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         if len(rows):
             held = {d: Vectors(*v) for d, v in usable(rows["vec_id"].combine_chunks(), rows["embedding"].combine_chunks()).items()}
-            parts.append(_search(vectors, spark.sparkContext.broadcast(held), k))
+            shared = spark.sparkContext.broadcast(held)
+            parts.append(stored(_search(vectors, shared, k), "neighbours"))
+            shared.destroy()
     if not parts:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     found = parts[0]
