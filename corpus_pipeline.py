@@ -36,15 +36,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies.
 
-    Rows that repeat a doc_id with the same text count as copies too. Documents without a doc_id only go if their text
-    repeats another such document's.
+    Where a doc_id is missing or repeats, rows are told apart by numbers in order of doc_id (nulls last), so a row never
+    goes because another one shares its doc_id. Texts without words are nobody's copies and stay.
     """
-    groups = stored(similar_groups(docs, words=5, percent=80), "near-copies")
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
-    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    key, columns = "doc_id", docs.columns
+    if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        key = "_row_number"
+        docs = stored(docs.orderBy(F.col("doc_id").asc_nulls_last()).withColumn(key, F.monotonically_increasing_id()), "numbered")
+    groups = similar_groups(docs.select(F.col(key).alias("doc_id"), "text"), words=5, percent=80)
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(key))
+    return docs.join(dropped.hint("shuffle_hash"), key, "left_anti").select(columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
