@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Callable
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark import Broadcast
@@ -23,7 +24,8 @@ REMEMBERED_PIECES = 800_000
 
 _CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 _NOT_PLAIN = re.compile(r"\s\s|[^\S \n]|^\s|\s$")
-_loaded: dict[tuple[str, str], TextEncoder] = {}
+# A worker drops a broadcast once it turns to tasks that don't use it; its encoders and their pieces then go as well.
+_loaded: WeakKeyDictionary[Broadcast, dict[str, TextEncoder]] = WeakKeyDictionary()
 
 
 def read_tokenizer(path: str) -> tuple[str, bytes]:
@@ -38,16 +40,15 @@ def tokenizer_digest(path: str) -> str:
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer file (a few MB) to the executors, which then need no copy of their own."""
-    kind, data = read_tokenizer(path)
-    return spark.sparkContext.broadcast((kind, data, hashlib.sha256(data).hexdigest()))
+    return spark.sparkContext.broadcast(read_tokenizer(path))
 
 
 def encoder(shared: Broadcast, result: str) -> TextEncoder:
     """This worker's encoder; ``result`` is "ids" (little-endian 32-bit ids as bytes) or "count"."""
-    kind, data, digest = shared.value
-    if (digest, result) not in _loaded:
-        _loaded[digest, result] = TextEncoder(kind, data, result)
-    return _loaded[digest, result]
+    encoders = _loaded.setdefault(shared, {})
+    if result not in encoders:
+        encoders[result] = TextEncoder(*shared.value, result)
+    return encoders[result]
 
 
 class _Pieces(dict):
@@ -77,7 +78,10 @@ class TextEncoder:
             library = Tokenizer.from_str(data.decode())
             library.no_truncation()
             library.no_padding()
-            self.library_ids = lambda text: library.encode(text, add_special_tokens=False).ids
+
+            def library_ids(text: str) -> list[int]:
+                return library.encode(text, add_special_tokens=False).ids
+
             rules = json.loads(data)
             split = rules.get("pre_tokenizer") or {}
             self.special = [t["content"] for t in rules.get("added_tokens", [])]
@@ -88,15 +92,20 @@ class TextEncoder:
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_proto=data)
-            self.library_ids = lambda text: model.encode(text, num_threads=1)
+
+            def library_ids(text: str) -> list[int]:
+                return model.encode(text, num_threads=1)
         else:
             raise ValueError(f"no library for tokenizer files of kind {kind!r}")
-        self.first, self.spaced = _Pieces(self.whole, ""), _Pieces(self.whole, " ")
 
-    def whole(self, text: str) -> bytes | int:
-        """The result for ``text`` straight from the library."""
-        ids = self.library_ids(text) if text else []
-        return len(ids) if self.result == "count" else np.array(ids, "<u4").tobytes()
+        def whole(text: str) -> bytes | int:
+            """The result for ``text`` straight from the library."""
+            ids = library_ids(text) if text else []
+            return len(ids) if result == "count" else np.array(ids, "<u4").tobytes()
+
+        # a plain function without a way back to this object, which is thus freed as soon as nothing uses it
+        self.whole = whole
+        self.first, self.spaced = _Pieces(whole, ""), _Pieces(whole, " ")
 
     def __call__(self, text: str | None) -> bytes | int:
         """The result for one text; a null text is empty."""
