@@ -27,6 +27,7 @@ from proxigrid.operators.grid import Grid, assign_home_cell, envelope_cell_range
 from proxigrid.operators.knn import nearest_neighbors
 from proxigrid.operators.join import distance_join as _distance_join
 from proxigrid.operators.join import keyed_join, matched_pairs
+from proxigrid.operators.thinning import thin_points
 from proxigrid.functions.points import is_usable, usable_points
 from proxigrid.session import fresh_path, work_dir
 from proxigrid.sources.points import read_table
@@ -352,6 +353,11 @@ def cell_diagnostics_job(spark: SparkSession, root: str) -> DataFrame:
                                      fresh_path(spark, "cell_diagnostics"))
 
 
+def thinned_points(spark: SparkSession, root: str) -> DataFrame:
+    """Track points more than eps apart, and for every other one the kept point that stands for it."""
+    return thin_points(tracks(spark, root), grid())
+
+
 def proximity_components(spark: SparkSession, root: str) -> DataFrame:
     return gr.proximity_components(pairs(spark, root))
 
