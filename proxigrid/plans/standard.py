@@ -27,6 +27,7 @@ from proxigrid.operators.grid import Grid, assign_home_cell, envelope_cell_range
 from proxigrid.operators.knn import nearest_neighbors
 from proxigrid.operators.join import distance_join as _distance_join
 from proxigrid.operators.join import keyed_join, matched_pairs
+from proxigrid.operators.outlines import convex_outlines, micro_degrees, points_in_outlines
 from proxigrid.operators.thinning import thin_points
 from proxigrid.functions.points import is_usable, usable_points
 from proxigrid.session import fresh_path, work_dir
@@ -358,6 +359,23 @@ def thinned_points(spark: SparkSession, root: str) -> DataFrame:
     return thin_points(tracks(spark, root), grid())
 
 
+def in_box(df: DataFrame) -> DataFrame:
+    """Rows with an id and a place within the standard box, so that no stray point stretches an outline or a window."""
+    west, south, east, north = BOX
+    return df.where(F.col("id").isNotNull() & F.col("lon").between(west, east) & F.col("lat").between(south, north))
+
+
+def points_in_landmark_hulls(spark: SparkSession, root: str) -> DataFrame:
+    """Per area landmark, the distinct track ids within the convex outline of its points, border included."""
+    place = [micro_degrees("lon").alias("x"), micro_degrees("lat").alias("y")]
+    outlines = convex_outlines(in_box(landmarks(spark, root)).where("landmark_id IS NOT NULL").select(F.col("landmark_id").alias("grp"), *place))
+    work_dir(spark)
+    outlines = outlines.checkpoint()
+    inside = points_in_outlines(in_box(tracks(spark, root)).select("id", *place), outlines).groupBy("grp").agg(F.count("id").alias("r_ids"))
+    return outlines.select("grp").join(inside, "grp", "left").select(
+        F.col("grp").alias("landmark_id"), F.coalesce("r_ids", F.lit(0)).cast("long").alias("r_ids"))
+
+
 def proximity_components(spark: SparkSession, root: str) -> DataFrame:
     return gr.proximity_components(pairs(spark, root))
 
