@@ -27,6 +27,7 @@ from proxigrid.operators.grid import Grid, assign_home_cell, envelope_cell_range
 from proxigrid.operators.knn import nearest_neighbors
 from proxigrid.operators.join import distance_join as _distance_join
 from proxigrid.operators.join import keyed_join, matched_pairs
+from proxigrid.operators.boxes import count_in_boxes
 from proxigrid.operators.outlines import convex_outlines, micro_degrees, points_in_outlines
 from proxigrid.operators.thinning import thin_points
 from proxigrid.functions.points import is_usable, usable_points
@@ -376,6 +377,13 @@ def points_in_landmark_hulls(spark: SparkSession, root: str) -> DataFrame:
         F.col("grp").alias("landmark_id"), F.coalesce("r_ids", F.lit(0)).cast("long").alias("r_ids"))
 
 
+def box_point_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per rail line, the smallest box around its points and the distinct landmark points within it."""
+    windows = in_box(tracks(spark, root)).where("line_id IS NOT NULL").groupBy(F.col("line_id").alias("box")).agg(
+        F.min("lon").alias("min_lon"), F.min("lat").alias("min_lat"), F.max("lon").alias("max_lon"), F.max("lat").alias("max_lat"))
+    return count_in_boxes(in_box(landmarks(spark, root)), windows).withColumnsRenamed({"box": "line_id", "n_points": "landmark_points"})
+
+
 def proximity_components(spark: SparkSession, root: str) -> DataFrame:
     return gr.proximity_components(pairs(spark, root))
 
