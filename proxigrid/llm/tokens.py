@@ -11,16 +11,16 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Callable
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Pieces that one Python worker remembers before it starts afresh; about 250 bytes each.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 1_200_000
 
 _CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 _NOT_PLAIN = re.compile(r"\s\s|[^\S \n]|^\s|\s$")
@@ -101,7 +101,7 @@ class TextEncoder:
         def whole(text: str) -> bytes | int:
             """The result for ``text`` straight from the library."""
             ids = library_ids(text) if text else []
-            return len(ids) if result == "count" else np.array(ids, "<u4").tobytes()
+            return len(ids) if result == "count" else struct.pack(f"<{len(ids)}I", *ids)
 
         # a plain function without a way back to this object, which is thus freed as soon as nothing uses it
         self.whole = whole
