@@ -20,27 +20,35 @@ Plan, for R and S of any size:
    threshold of comparisons.
    All joins use one packed long key per cell and confirm both indexes, so
    indexes beyond 32 bits cannot mix cells.
-4. Keep pairs with distance <= eps, then one row per (r_id, s_id) holding the
-   smallest distance (repeated rows and ids at several positions meet more than
-   once). The partial aggregate removes most repeats before the shuffle.
+   The shuffle has a partition for every ``ROWS_PER_TASK`` rows, so a task's
+   memory does not grow with the input.
+4. Keep pairs with distance <= eps. ``distance_join`` returns one row per
+   (r_id, s_id) holding the smallest distance. Only ids with several rows can meet
+   more than once, so only their pairs are grouped. All others, usually nearly all,
+   stay where they were found, and no row per pair is shuffled for them. Small inputs
+   have all their pairs grouped, which starts fewer jobs.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxigrid.functions.points import is_usable, pair_distance, prefix_side_columns, usable_points
-from proxigrid.operators.lookup import spread
+from proxigrid.operators.lookup import DEFAULT_LOOKUP_MAX_ROWS, spread
 from proxigrid.operators.grid import Grid, assign_home_cell, max_join_copies, replicate_for_join, validate_parameters
+from proxigrid.session import work_dir
 
 CELL_KEYS = ["cell_x", "cell_y"]
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 DEFAULT_SPLIT_BUDGET = 20_000_000
 DEFAULT_MAX_HOT_CELLS = 100_000
+#: Rows of both sides, copies included, that one task of a shuffled join sorts.
+ROWS_PER_TASK = 1_000_000
 _BUCKET_SEED = 42
 
 
@@ -84,11 +92,12 @@ def _input_rows(r: DataFrame, s: DataFrame) -> tuple[int, int]:
 
 
 def keyed_join(left: DataFrame, right: DataFrame, broadcast_right: bool, broadcast_left: bool = False,
-                extra_keys: list[str] | None = None) -> DataFrame:
+                extra_keys: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Equi-join on the packed key, confirming both indexes so keys that collide never match.
 
     Both sides carry cell_x, cell_y (and any ``extra_keys``); the result keeps the
-    left side's copies of them and every other column of both sides.
+    left side's copies of them and every other column of both sides. ``partitions``
+    sets the number of tasks of a shuffled join.
     """
     extra = list(extra_keys or [])
     shared = ["cell_x", "cell_y", *extra]
@@ -99,6 +108,9 @@ def keyed_join(left: DataFrame, right: DataFrame, broadcast_right: bool, broadca
         rk = F.broadcast(rk)
     if broadcast_left:
         lk = F.broadcast(lk)
+    if partitions:
+        lk = lk.repartition(partitions, "_l_key", *extra).hint("merge")
+        rk = rk.repartition(partitions, "_r_key", *[f"_r_{k}" for k in extra])
     same_cell = (F.col("cell_x").bitwiseXOR(F.col("_r_cell_x"))
                  .bitwiseOR(F.col("cell_y").bitwiseXOR(F.col("_r_cell_y")))) == 0
     cond = F.col("_l_key") == F.col("_r_key")
@@ -131,7 +143,7 @@ def hot_cell_splits(loads: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _salted_join(r_cells: DataFrame, s_cells: DataFrame, splits: DataFrame) -> DataFrame:
+def _salted_join(r_cells: DataFrame, s_cells: DataFrame, splits: DataFrame, partitions: int) -> DataFrame:
     hot = F.broadcast(splits)
     r_s = F.coalesce(F.col("r_split"), F.lit(1))
     s_s = F.coalesce(F.col("s_split"), F.lit(1))
@@ -147,7 +159,7 @@ def _salted_join(r_cells: DataFrame, s_cells: DataFrame, splits: DataFrame) -> D
         .withColumn("r_bucket", F.explode(F.sequence(F.lit(0).cast("long"), (r_s - 1).cast("long"))))
         .drop("r_split", "s_split")
     )
-    joined = keyed_join(r_keyed.hint("merge"), s_keyed, False, extra_keys=["r_bucket", "s_bucket"])
+    joined = keyed_join(r_keyed, s_keyed, False, extra_keys=["r_bucket", "s_bucket"], partitions=partitions)
     return joined.drop("r_bucket", "s_bucket")
 
 
@@ -167,16 +179,16 @@ def _broadcast_limit(spark, requested: int | None) -> int:
 def matched_pairs(r: DataFrame, s: DataFrame, grid: Grid, *, broadcast_max_rows: int | None = None,
                   split_budget: float = DEFAULT_SPLIT_BUDGET, max_hot_cells: int = DEFAULT_MAX_HOT_CELLS,
                   keep_columns: bool = False, r_extra: list[str] | None = None,
-                  s_extra: list[str] | None = None) -> DataFrame:
+                  s_extra: list[str] | None = None, rows: tuple[int, int] | None = None) -> DataFrame:
     """Every (R row, S row) within eps, before removing repeats: r_id, s_id, distance.
 
     With ``keep_columns`` the coordinates of both rows are kept too, and columns
     named in ``r_extra`` / ``s_extra`` are carried from the inputs. The strategy
-    (broadcast, plain shuffle or salted shuffle) is chosen from exact counts; see
-    the module docstring.
+    (broadcast, plain shuffle or salted shuffle) is chosen from exact counts, or from
+    the most ``rows`` that each side can have; see the module docstring.
     """
     limit = _broadcast_limit(r.sparkSession, broadcast_max_rows)
-    n_r, n_s = _input_rows(r, s)
+    n_r, n_s = rows or _input_rows(r, s)
     r_copies_bound = n_r * max_join_copies(grid)
     if n_r == 0 or n_s == 0:
         r_cells, s_cells = tag_join_sides(r, s, grid, r_extra, s_extra)
@@ -190,16 +202,17 @@ def matched_pairs(r: DataFrame, s: DataFrame, grid: Grid, *, broadcast_max_rows:
     else:
         r_cells, s_cells = tag_join_sides(r, s, grid, r_extra, s_extra)
         loads = cell_loads(r_cells, s_cells).persist(StorageLevel.MEMORY_AND_DISK)
-        total, peak = loads.agg(F.sum("candidates"), F.max("candidates")).first()
+        total, peak, copies = loads.agg(F.sum("candidates"), F.max("candidates"), F.sum("r_copies")).first()
         total, peak = total or 0, peak or 0
+        partitions = tasks_for(r.sparkSession, n_r + (copies or 0) + n_s)
         threshold = max(float(split_budget), math.ceil(total / max(1, max_hot_cells)))
         if peak <= threshold:
-            joined = keyed_join(r_cells.hint("merge"), s_cells, False)
+            joined = keyed_join(r_cells, s_cells, False, partitions=partitions)
         else:
             # at most max_hot_cells rows by the choice of threshold; computed once, then broadcast
             splits = hot_cell_splits(loads, threshold).persist(StorageLevel.MEMORY_AND_DISK)
             splits.count()
-            joined = _salted_join(r_cells, s_cells, splits)
+            joined = _salted_join(r_cells, s_cells, splits, partitions)
         loads.unpersist()
     cols = ["r_id", "s_id"]
     if keep_columns:
@@ -209,6 +222,20 @@ def matched_pairs(r: DataFrame, s: DataFrame, grid: Grid, *, broadcast_max_rows:
     return out.where(F.col("distance") <= F.lit(float(grid.eps)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks of a shuffle of so many rows: as the session sets them, or more to keep each one small."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
+def repeated_ids(r: DataFrame, s: DataFrame, tasks: int) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
+    """Ids with more than one usable row (side 0 for R, 1 for S), and per side how many they are and how many rows they have."""
+    work_dir(r.sparkSession)
+    ids = r.select(F.lit(0).alias("side"), "id").unionByName(s.select(F.lit(1).alias("side"), "id"))
+    # most ids stand alone, so counting them before the shuffle would not make it smaller
+    again = ids.repartition(tasks, "side", "id").groupBy("side", "id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    return again, {x.side: (x.ids, x.n) for x in again.groupBy("side").agg(F.count("id").alias("ids"), F.sum("n").alias("n")).collect()}
+
+
 def distance_join(r: DataFrame, s: DataFrame, eps: float, cell_factor: float = 4,
                   origin: tuple[float, float] = (0.0, 0.0), **strategy) -> DataFrame:
     """The exact eps-distance join: one row per distinct (r_id, s_id) within eps, with the smallest distance.
@@ -218,4 +245,28 @@ def distance_join(r: DataFrame, s: DataFrame, eps: float, cell_factor: float = 4
     """
     validate_parameters(eps, cell_factor)
     grid = Grid(eps, cell_factor, origin[0], origin[1])
-    return distinct_pairs(matched_pairs(r, s, grid, **strategy))
+    n_r, n_s = _input_rows(r, s)
+    r, s = usable_points(r), usable_points(s)
+    if n_r + n_s <= _broadcast_limit(r.sparkSession, strategy.get("broadcast_max_rows")):
+        return distinct_pairs(matched_pairs(r, s, grid, rows=(n_r, n_s), **strategy))
+    again, known = repeated_ids(r, s, tasks_for(r.sparkSession, n_r + n_s))
+
+    def parted(points: DataFrame, side: int) -> tuple[DataFrame, DataFrame | None, int]:
+        """The rows whose id has no other row, the distinct rows of the other ids, and at most how many those are."""
+        ids, n = known.get(side, (0, 0))
+        if not ids:
+            return points, None, 0
+        listed = again.where(F.col("side") == side).select("id")
+        listed = F.broadcast(listed) if ids <= DEFAULT_LOOKUP_MAX_ROWS else listed
+        return points.join(listed, "id", "left_anti"), points.join(listed, "id", "left_semi").distinct(), n
+
+    (r_once, r_more, n_r_more), (s_once, s_more, n_s_more) = parted(r, 0), parted(s, 1)
+    pairs = matched_pairs(r_once, s_once, grid, rows=(n_r, n_s), **strategy)
+    meet_again = []
+    if r_more is not None:
+        # distance has no direction, so the few rows of these ids take the place of S, which needs no copies
+        swapped = matched_pairs(s, r_more, grid, rows=(n_s, n_r_more), **strategy)
+        meet_again.append(swapped.select(F.col("s_id").alias("r_id"), F.col("r_id").alias("s_id"), "distance"))
+    if s_more is not None:
+        meet_again.append(matched_pairs(r_once, s_more, grid, rows=(n_r, n_s_more), **strategy))
+    return pairs.unionByName(distinct_pairs(reduce(DataFrame.unionByName, meet_again))) if meet_again else pairs

@@ -38,3 +38,27 @@ def test_hot_cell_is_split_and_exact(spark):
     got = distance_join(rd, sd, eps, 4, broadcast_max_rows=0, split_budget=5_000)
     assert {(x["r_id"], x["s_id"]) for x in got.select("r_id", "s_id").collect()} == brute(r, s, eps)
     assert got.where(F.col("distance") > eps).count() == 0
+
+
+def test_only_pairs_of_repeated_ids_are_grouped(spark):
+    """A pair of ids that stand alone is found once, so the join's plan has no grouping of pairs."""
+    schema = "id long, lon double, lat double"
+    r_rows = [(i, i * 0.25, 0.0) for i in range(20)]
+    s_rows = [(i, i * 0.5, 0.5) for i in range(12)]
+    r, s = spark.createDataFrame(r_rows, schema), spark.createDataFrame(s_rows, schema)
+    plan = distance_join(r, s, 1.0, 4, broadcast_max_rows=0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Aggregate" not in plan
+
+    # ids of both sides that repeat at the same place and at others
+    r_rows += [(3, 0.75, 0.0), (3, 2.0, 0.0), (4, 5.5, 0.25)]
+    s_rows += [(1, 0.5, 0.5), (2, 2.5, 0.0), (3, 0.5, 0.0)]
+    want = {}
+    for a, x, y in r_rows:
+        for b, u, v in s_rows:
+            d = ((x - u) ** 2 + (y - v) ** 2) ** 0.5
+            if d <= 1.0:
+                want[a, b] = min(d, want.get((a, b), d))
+    r, s = spark.createDataFrame(r_rows, schema), spark.createDataFrame(s_rows, schema)
+    for limit in (0, 6, 15):  # all joins shuffled, the small ones broadcast, or all with S broadcast
+        got = distance_join(r, s, 1.0, 4, broadcast_max_rows=limit).collect()
+        assert len(got) == len(want) and {(x.r_id, x.s_id): x.distance for x in got} == want
