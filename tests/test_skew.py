@@ -2,9 +2,11 @@
 
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from proxigrid.operators import join
 from proxigrid.operators.grid import Grid
 from proxigrid.operators.join import cell_loads, distance_join, hot_cell_splits, tag_join_sides
 
@@ -62,3 +64,12 @@ def test_only_pairs_of_repeated_ids_are_grouped(spark):
     for limit in (0, 6, 15):  # all joins shuffled, the small ones broadcast, or all with S broadcast
         got = distance_join(r, s, 1.0, 4, broadcast_max_rows=limit).collect()
         assert len(got) == len(want) and {(x.r_id, x.s_id): x.distance for x in got} == want
+
+
+def test_larger_inputs_get_more_tasks(spark, monkeypatch):
+    """A shuffled join deals its rows to so many tasks that each one stays small."""
+    monkeypatch.setattr(join, "ROWS_PER_TASK", 10)
+    rd = spark.createDataFrame(points(3, 50, 450), SCHEMA)
+    plan = join.matched_pairs(rd, rd, Grid(0.05, 4), broadcast_max_rows=0)._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(_[lr]_key#\d+L?, (\d+)\)", plan)]
+    assert tasks and min(tasks) >= 100
