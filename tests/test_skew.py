@@ -66,6 +66,26 @@ def test_only_pairs_of_repeated_ids_are_grouped(spark):
         assert len(got) == len(want) and {(x.r_id, x.s_id): x.distance for x in got} == want
 
 
+def test_pairs_of_repeated_ids_are_not_shuffled(spark, monkeypatch):
+    """The task that finds a pair of ids with several places knows whether it is their nearest; ids with many rows are grouped."""
+    rnd = random.Random(5)
+    r_rows, s_rows = ([(i % 40, rnd.randrange(12) / 4, rnd.randrange(12) / 4) for i in range(100)] for _ in range(2))
+    want = {}
+    for a, x, y in r_rows:
+        for b, u, v in s_rows:
+            d = math.sqrt((u - x) * (u - x) + (v - y) * (v - y))
+            if d <= 1.0:
+                want[a, b] = min(d, want.get((a, b), d))
+    r, s = spark.createDataFrame(r_rows, SCHEMA), spark.createDataFrame(s_rows, SCHEMA)
+    for few, grouped in ((16, False), (2, True)):
+        monkeypatch.setattr(join, "FEW_ROWS", few)
+        pairs = distance_join(r, s, 1.0, 4, broadcast_max_rows=0)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert bool(re.search(r"hashpartitioning\([rs]_id#\d+L?, [rs]_id#", plan)) == grouped
+        got = pairs.collect()
+        assert len(got) == len(want) and {(x.r_id, x.s_id): x.distance for x in got} == want
+
+
 def test_larger_inputs_get_more_tasks(spark, monkeypatch):
     """A shuffled join deals its rows to so many tasks that each one stays small."""
     monkeypatch.setattr(join, "ROWS_PER_TASK", 10)
