@@ -5,6 +5,11 @@ grouped minimum and a join, until every component is a star around its
 smallest node. Each step's edges are checkpointed to the session's reliable
 checkpoint folder, so lineage stays short and a lost executor recomputes at
 most one step.
+
+Points link to far more others than there are points, so their pairs are never
+written. A point is first merged with the smallest id near it, its hub, and only
+distinct links between hubs are kept. The join runs again where its pairs are
+needed again.
 """
 
 from __future__ import annotations
@@ -12,7 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proxigrid.functions.points import usable_points
 from proxigrid.operators import neighbors as nb
+from proxigrid.operators.grid import Grid
+from proxigrid.operators.join import distance_join, matched_pairs
 from proxigrid.session import work_dir
 
 
@@ -91,29 +99,26 @@ def proximity_components(pairs: DataFrame) -> DataFrame:
     return r_rows.unionByName(s_rows)
 
 
-def density_clusters(self_pairs: DataFrame, k: int) -> DataFrame:
-    """Density-based clusters of one point set from its distinct self pairs (each id paired with itself).
+def density_clusters(points: DataFrame, grid: Grid, k: int) -> DataFrame:
+    """Density-based clusters of one point set; ids are linked within eps, each with itself too.
 
     Core ids have more than k linked ids, themselves included. Cores linked
     through chains of cores form a cluster named by its smallest core id; a
     non-core id linked to cores joins the smallest of their clusters.
     """
-    work_dir(self_pairs.sparkSession)
-    self_pairs = _settle(self_pairs.select("r_id", "s_id"))
-    counts = nb.neighbor_counts(self_pairs)
-    core = counts.where(F.col("neighbor_count") > F.lit(int(k))).select(F.col("r_id").alias("id"))
-    links = self_pairs.where(F.col("r_id") != F.col("s_id")).select("r_id", "s_id")
-    a_core = links.join(core.withColumnRenamed("id", "r_id"), "r_id", "left_semi")
-    core_core = a_core.join(core.withColumnRenamed("id", "s_id"), "s_id", "left_semi")
-    labels = connected_components(
-        core_core.select(F.col("r_id").alias("src"), F.col("s_id").alias("dst")),
-        core.select(F.col("id").alias("node")))
-    core_rows = labels.select(F.col("node").alias("r_id"), F.col("component").alias("cluster_id"),
-                              F.lit(True).alias("core"))
+    work_dir(points.sparkSession)
+    points = usable_points(points)
+    counts = nb.neighbor_counts(distance_join(points, points, grid.eps, grid.cell_factor, (grid.x0, grid.y0)))
+    core = _settle(counts.where(F.col("neighbor_count") > F.lit(int(k))).select(F.col("r_id").alias("id")))
+    cores = points.join(core, "id", "left_semi")
+    hubs = _settle(matched_pairs(cores, cores, grid).groupBy("r_id").agg(F.min("s_id").alias("hub")))
+    placed = points.join(hubs.withColumnRenamed("r_id", "id"), "id")
+    links = matched_pairs(placed.withColumnRenamed("hub", "src"), placed.withColumnRenamed("hub", "dst"), grid, r_extra=["src"], s_extra=["dst"])
+    labels = _settle(
+        hubs.join(connected_components(links.where("src < dst").select("src", "dst").distinct(), hubs.select(F.col("hub").alias("node")).distinct())
+                  .withColumnRenamed("node", "hub"), "hub").select("r_id", F.col("component").alias("cluster_id")))
     border = (
-        links.join(core.withColumnRenamed("id", "r_id"), "r_id", "left_anti")
-        .join(labels.select(F.col("node").alias("s_id"), "component"), "s_id")
-        .groupBy("r_id").agg(F.min("component").alias("cluster_id"))
-        .select("r_id", "cluster_id", F.lit(False).alias("core"))
+        matched_pairs(points.join(core, "id", "left_anti"), points.join(labels.withColumnRenamed("r_id", "id"), "id"), grid, s_extra=["cluster_id"])
+        .groupBy("r_id").agg(F.min("cluster_id").alias("cluster_id"))
     )
-    return core_rows.unionByName(border)
+    return labels.withColumn("core", F.lit(True)).unionByName(border.withColumn("core", F.lit(False)))

@@ -389,7 +389,7 @@ def proximity_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def density_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return gr.density_clusters(self_pairs(spark, root), K)
+    return gr.density_clusters(tracks(spark, root), grid(), K)
 
 
 def matched(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import pytest
 
+from proxigrid.operators import graph
 from proxigrid.operators.graph import connected_components
+from proxigrid.operators.grid import Grid
 from proxigrid.plans import standard
 from tests.frames import duck, oracle
 
@@ -94,3 +96,17 @@ def test_estimates_within_bounds(spark, sf001):
 def test_components_join_a_node_between_two_smaller_ones(spark):
     edges = spark.createDataFrame([(1, 3), (3, 4), (4, 5), (2, 5)], "src long, dst long")
     assert {r.component for r in connected_components(edges).collect()} == {1}
+
+
+def crowd(spark, monkeypatch):
+    """200 points that are all near each other, and the tables that are written from now on."""
+    kept, settle = [], graph._settle
+    monkeypatch.setattr(graph, "_settle", lambda df: kept.append(settle(df)) or kept[-1])
+    return spark.createDataFrame([(i, i % 20 / 1000, i // 20 / 1000) for i in range(200)], "id long, lon double, lat double"), kept
+
+
+def test_clusters_of_a_crowd_write_no_pairs(spark, monkeypatch):
+    points, kept = crowd(spark, monkeypatch)
+    got = graph.density_clusters(points, Grid(0.1), 10).collect()
+    assert sorted((x.r_id, x.cluster_id, x.core) for x in got) == [(i, 0, True) for i in range(200)]
+    assert kept and max(df.count() for df in kept) <= 200
