@@ -80,22 +80,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     return labels
 
 
-def proximity_components(pairs: DataFrame) -> DataFrame:
-    """Connected groups of R and S ids joined by chains of pairs, labelled by their smallest R id.
+def proximity_components(r: DataFrame, s: DataFrame, grid: Grid) -> DataFrame:
+    """Connected groups of R and S ids joined by chains of pairs within eps, labelled by their smallest R id.
 
-    Instead of linking every two R ids that share an S id, each S id links its R
-    ids to the smallest of them (a star), which keeps the edge count at the pair
-    count. S ids take the label of that smallest R id.
+    The hub of an S id is the smallest R id near it. An R id links the hubs of all S ids near it, and R and S ids
+    take the label of a hub.
     """
-    work_dir(pairs.sparkSession)
-    pairs = _settle(pairs.select("r_id", "s_id"))
-    hub = pairs.groupBy("s_id").agg(F.min("r_id").alias("hub"))
-    star = pairs.join(hub, "s_id").select(F.col("r_id").alias("src"), F.col("hub").alias("dst"))
-    r_nodes = pairs.select(F.col("r_id").alias("node")).distinct()
-    labels = connected_components(star, r_nodes)
-    r_rows = labels.select(F.lit("R").alias("side"), F.col("node").alias("id"), "component")
-    s_rows = hub.join(labels.withColumnRenamed("node", "hub"), "hub").select(
-        F.lit("S").alias("side"), F.col("s_id").alias("id"), "component")
+    work_dir(r.sparkSession)
+    r, s = usable_points(r), usable_points(s)
+    hubs = _settle(matched_pairs(r, s, grid).groupBy("s_id").agg(F.min("r_id").alias("hub")))
+    near = _settle(matched_pairs(r, s.join(hubs.withColumnRenamed("s_id", "id"), "id"), grid, s_extra=["hub"]).select("r_id", "hub").distinct())
+    first = near.groupBy("r_id").agg(F.min("hub").alias("first"))
+    links = near.join(first, "r_id").where("first <> hub").select(F.col("hub").alias("src"), F.col("first").alias("dst"))
+    labels = connected_components(links, hubs.select(F.col("hub").alias("node")).distinct()).withColumnRenamed("node", "hub")
+    r_rows = first.withColumnRenamed("first", "hub").join(labels, "hub").select(F.lit("R").alias("side"), F.col("r_id").alias("id"), "component")
+    s_rows = hubs.join(labels, "hub").select(F.lit("S").alias("side"), F.col("s_id").alias("id"), "component")
     return r_rows.unionByName(s_rows)
 
 

@@ -385,7 +385,7 @@ def box_point_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def proximity_components(spark: SparkSession, root: str) -> DataFrame:
-    return gr.proximity_components(pairs(spark, root))
+    return gr.proximity_components(tracks(spark, root), landmarks(spark, root), grid())
 
 
 def density_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -110,3 +110,10 @@ def test_clusters_of_a_crowd_write_no_pairs(spark, monkeypatch):
     got = graph.density_clusters(points, Grid(0.1), 10).collect()
     assert sorted((x.r_id, x.cluster_id, x.core) for x in got) == [(i, 0, True) for i in range(200)]
     assert kept and max(df.count() for df in kept) <= 200
+
+
+def test_groups_of_a_crowd_write_no_pairs(spark, monkeypatch):
+    points, kept = crowd(spark, monkeypatch)
+    got = graph.proximity_components(points, points, Grid(0.1)).collect()
+    assert sorted((x.side, x.id, x.component) for x in got) == [(side, i, 0) for side in "RS" for i in range(200)]
+    assert kept and max(df.count() for df in kept) <= 200
