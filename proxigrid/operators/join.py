@@ -46,7 +46,8 @@ from proxigrid.session import work_dir
 
 CELL_KEYS = ["cell_x", "cell_y"]
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-DEFAULT_SPLIT_BUDGET = 20_000_000
+#: Comparisons in one cell that one task does. At a place that many points share, each one finds a pair that the task may have to group.
+DEFAULT_SPLIT_BUDGET = 2_000_000
 DEFAULT_MAX_HOT_CELLS = 100_000
 #: Rows of both sides, copies included, that one task of a shuffled join sorts.
 ROWS_PER_TASK = 1_000_000

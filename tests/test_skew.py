@@ -93,3 +93,10 @@ def test_larger_inputs_get_more_tasks(spark, monkeypatch):
     plan = join.matched_pairs(rd, rd, Grid(0.05, 4), broadcast_max_rows=0)._jdf.queryExecution().executedPlan().toString()
     tasks = [int(n) for n in re.findall(r"hashpartitioning\(_[lr]_key#\d+L?, (\d+)\)", plan)]
     assert tasks and min(tasks) >= 100
+
+
+def test_pairs_of_a_shared_place_are_spread_over_tasks(spark):
+    """Points at one place all pair up, so the pairs that one task finds stay few."""
+    r, s = (spark.range(n).selectExpr("id", "id * 0e0 AS lon", "id * 0e0 AS lat") for n in (3000, 3001))
+    found = join.matched_pairs(r, s, Grid(0.05, 4), broadcast_max_rows=0).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(x["count"] for x in found) == 3000 * 3001 and max(x["count"] for x in found) <= 5_000_000
