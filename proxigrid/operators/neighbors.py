@@ -8,8 +8,10 @@ task unreduced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +59,28 @@ def neighbor_lines(dense: DataFrame) -> DataFrame:
     return dense.select(format_neighbor_line(F.col("r_id"), F.col("neighbor_count")).alias("line"))
 
 
+def nearest_of_batches(pairs: DataFrame) -> DataFrame:
+    """Leaves out pairs that are not an R id's nearest within their batch.
+
+    A join finds the pairs of a point one after another, so few remain to be sorted.
+    """
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            r_id, s_id, distance = (b[c].to_numpy() for c in ("r_id", "s_id", "distance"))
+            order = np.lexsort((s_id, distance, r_id))
+            r_id = r_id[order]
+            first = np.ones(len(order), bool)
+            first[1:] = r_id[1:] != r_id[:-1]
+            yield b.take(pa.array(order[first]))
+
+    pairs = pairs.select("r_id", "s_id", "distance")
+    return pairs.mapInArrow(nearest, pairs.schema)
+
+
 def nearest_neighbor(pairs: DataFrame) -> DataFrame:
     """Per R id, the S id at the smallest distance, ties going to the smaller S id."""
     best = F.min(F.struct(F.col("distance"), F.col("s_id"))).alias("best")
-    return pairs.groupBy("r_id").agg(best).select("r_id", "best.s_id", "best.distance")
+    return nearest_of_batches(pairs).groupBy("r_id").agg(best).select("r_id", "best.s_id", "best.distance")
 
 
 def counts_with_zeros(r: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from proxigrid.operators import join
+from proxigrid.operators import join, neighbors
 from proxigrid.operators.grid import Grid
 from proxigrid.operators.join import cell_loads, distance_join, hot_cell_splits, tag_join_sides
 
@@ -100,3 +100,10 @@ def test_pairs_of_a_shared_place_are_spread_over_tasks(spark):
     r, s = (spark.range(n).selectExpr("id", "id * 0e0 AS lon", "id * 0e0 AS lat") for n in (3000, 3001))
     found = join.matched_pairs(r, s, Grid(0.05, 4), broadcast_max_rows=0).groupBy(F.spark_partition_id()).count().collect()
     assert sum(x["count"] for x in found) == 3000 * 3001 and max(x["count"] for x in found) <= 5_000_000
+
+
+def test_nearest_pairs_are_found_before_sorting(spark):
+    pairs = spark.range(0, 3000, 1, 1).selectExpr("id div 1000 AS r_id", "id AS s_id", "CAST(abs(id % 1000 - 500) div 2 AS double) AS distance")
+    assert neighbors.nearest_of_batches(pairs).count() == 3
+    got = neighbors.nearest_neighbor(pairs.repartition(4)).collect()
+    assert sorted(map(tuple, got)) == [(i, 1000 * i + 499, 0.0) for i in range(3)]
