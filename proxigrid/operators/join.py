@@ -50,7 +50,7 @@ DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 DEFAULT_SPLIT_BUDGET = 2_000_000
 DEFAULT_MAX_HOT_CELLS = 100_000
 #: Rows of both sides, copies included, that one task of a shuffled join sorts.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
 #: An id with at most so many rows has its places carried by each of them.
 FEW_ROWS = 16
 #: Inputs that cannot form more pairs of rows have all their pairs grouped, which starts fewer jobs.
@@ -135,11 +135,13 @@ def cell_loads(r_cells: DataFrame, s_cells: DataFrame, tasks: int | None = None)
 
     ``tasks`` sets how many tasks share the cells, which may be nearly as many as the points.
     """
+    one, none = F.lit(1), F.lit(None).cast("int")
+    # both sides are counted in one pass: a join of two counts would hold and sort each of them
+    rows = r_cells.select(*CELL_KEYS, one.alias("r"), none.alias("s")).unionByName(s_cells.select(*CELL_KEYS, none.alias("r"), one.alias("s")))
     if tasks:
-        r_cells, s_cells = (c.select(*CELL_KEYS).repartition(tasks, *CELL_KEYS) for c in (r_cells, s_cells))
-    rl = r_cells.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("r_copies"))
-    sl = s_cells.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("s_rows"))
-    return rl.join(sl, CELL_KEYS, "inner").withColumn("candidates", F.col("r_copies") * F.col("s_rows"))
+        rows = rows.repartition(tasks, *CELL_KEYS)
+    loads = rows.groupBy(*CELL_KEYS).agg(F.count("r").alias("r_copies"), F.count("s").alias("s_rows"))
+    return loads.where("r_copies > 0 AND s_rows > 0").withColumn("candidates", F.col("r_copies") * F.col("s_rows"))
 
 
 def hot_cell_splits(loads: DataFrame, threshold: float) -> DataFrame:

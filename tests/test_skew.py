@@ -42,6 +42,16 @@ def test_hot_cell_is_split_and_exact(spark):
     assert got.where(F.col("distance") > eps).count() == 0
 
 
+def test_cells_of_both_sides_are_counted_in_one_pass(spark):
+    """Cells that one side leaves empty cost nothing, and no join of two counts has to hold and sort both."""
+    r = spark.createDataFrame([(1, 0.5, 0.5), (2, 0.5, 0.5), (3, 9.5, 9.5)], SCHEMA)
+    s = spark.createDataFrame([(1, 0.5, 0.6), (2, 0.6, 0.5), (3, 0.5, 0.5), (4, 5.5, 5.5)], SCHEMA)
+    for tasks in (None, 3):
+        loads = cell_loads(*tag_join_sides(r, s, Grid(0.1, 10, 0.0, 0.0)), tasks)
+        assert [tuple(x) for x in loads.collect()] == [(0, 0, 2, 3, 6)]
+        assert "Join" not in loads._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_pairs_of_repeated_ids_are_grouped(spark):
     """A pair of ids that stand alone is found once, so the join's plan has no grouping of pairs."""
     schema = "id long, lon double, lat double"
